@@ -126,21 +126,24 @@ def top_symptoms(matched: Column, k: int = KEEP) -> Column:
 
 
 def triage_core(requests: DataFrame, profile: DataFrame, keep: int = KEEP,
-                carry: tuple[str, ...] = ()) -> DataFrame:
+                carry: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct ``request_id`` with its matches and counts.
 
     Columns: request_id, user_id, ts, outcome, matched (every matched
     symptom, by id), kept (the kept ones, in keep order), symptom_summary,
     remedy_count, doctor_count, can_book, plus ``carry`` columns of the
-    request.  ``profile`` is ``symptom_profile(...)``.
+    request.  ``profile`` is ``symptom_profile(...)``; ``extra`` names more
+    profile columns to carry inside each matched symptom.
     """
     parsed = parse_symptoms(requests).withColumn("n_tokens", F.size("tokens"))
     rows = parsed.select("request_id", "user_id", "ts", "blank", "n_tokens", *carry,
                          F.explode_outer("tokens").alias("token"))
     prof = broadcast_bounded(profile.select(
-        "lname", "symptom_id", "priority", "symptom_name", "remedy_ids", "specialties"))
+        "lname", "symptom_id", "priority", "symptom_name", "remedy_ids", "specialties",
+        *extra))
     hits = rows.join(prof, rows["token"] == prof["lname"], "left")
-    symptom = F.struct("symptom_id", "priority", "symptom_name", "remedy_ids", "specialties")
+    symptom = F.struct("symptom_id", "priority", "symptom_name", "remedy_ids", "specialties",
+                       *extra)
     grouped = hits.groupBy("request_id").agg(
         F.first("user_id").alias("user_id"),
         F.first("ts").alias("ts"),

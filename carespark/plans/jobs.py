@@ -9,9 +9,13 @@ writer in the operator modules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carespark.operators import arrivals, demand
+from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
-from carespark.sources.tables import load_table
+from carespark.schemas import LOG_KEYS
+from carespark.sources.tables import load_log, load_table
 
 
 def catalog(spark: SparkSession, root: str) -> tri.Catalog:
@@ -28,3 +32,110 @@ def triage_core(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) ->
 
 def triage(spark: SparkSession, root: str) -> DataFrame:
     return triage_core(spark, root).select(*tri.TRIAGE_COLUMNS)
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return load_log(spark, root, "symptom_requests")
+
+
+def triage_bundle(spark: SparkSession, root: str) -> DataFrame:
+    cat = catalog(spark, root)
+    profile = tri.symptom_profile(cat)
+    core = tri.triage_core(load_table(spark, root, "symptom_requests"), profile,
+                           carry=("symptoms_input",))
+    return cat_ops.triage_bundle(core, cat, profile)
+
+
+def log_triage_history(spark: SparkSession, root: str) -> DataFrame:
+    return demand.log_history_rows(triage_core(spark, root))
+
+
+def latest_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return demand.latest_analysis(triage_core(spark, root))
+
+
+def unmatched_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return demand.unmatched_tokens(_requests(spark, root), load_table(spark, root, "symptoms"))
+
+
+def symptom_demand_daily(spark: SparkSession, root: str) -> DataFrame:
+    return demand.symptom_demand_daily(triage_core(spark, root))
+
+
+def specialty_demand(spark: SparkSession, root: str) -> DataFrame:
+    cat = catalog(spark, root)
+    core = tri.triage_core(load_table(spark, root, "symptom_requests"), tri.symptom_profile(cat))
+    return demand.specialty_demand(core, tri.doctors_per_specialty(cat.doctors, cat.specialties))
+
+
+def unserved_symptoms(spark: SparkSession, root: str) -> DataFrame:
+    return demand.unserved_symptoms(triage_core(spark, root))
+
+
+def symptom_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return demand.symptom_cooccurrence(triage_core(spark, root))
+
+
+def remedy_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return demand.remedy_exposure(triage_core(spark, root), load_table(spark, root, "remedies"))
+
+
+def recurring_symptoms(spark: SparkSession, root: str) -> DataFrame:
+    return demand.recurring_symptoms(triage_core(spark, root))
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return cat_ops.catalog_coverage(catalog(spark, root))
+
+
+def symptom_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return demand.symptom_trend_weekly(triage_core(spark, root))
+
+
+def heavy_users(spark: SparkSession, root: str) -> DataFrame:
+    return demand.heavy_users(_requests(spark, root))
+
+
+def approx_tokens_per_request_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return demand.token_quantiles(_requests(spark, root))
+
+
+def triage_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return demand.triage_volume_hourly(triage_core(spark, root))
+
+
+def approx_distinct_patients_per_symptom(spark: SparkSession, root: str) -> DataFrame:
+    return demand.approx_distinct_patients(triage_core(spark, root))
+
+
+def approx_top_symptoms(spark: SparkSession, root: str) -> DataFrame:
+    return demand.top_symptoms_monthly(triage_core(spark, root))
+
+
+def top_doctors_per_specialty(spark: SparkSession, root: str) -> DataFrame:
+    return cat_ops.top_doctors_per_specialty(load_table(spark, root, "doctors"),
+                                             load_table(spark, root, "specialties"))
+
+
+def match_doctors_limited(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    cat = catalog(spark, root)
+    lists = cat_ops.top_doctor_lists(cat, k)
+    profile = (tri.symptom_profile(cat).join(lists, "symptom_id", "left")
+               .withColumn("top_doctors", F.coalesce(
+                   "top_doctors", F.array().cast(lists.schema["top_doctors"].dataType))))
+    core = tri.triage_core(load_table(spark, root, "symptom_requests"), profile,
+                           extra=("top_doctors",))
+    return cat_ops.match_doctors_limited(core, k)
+
+
+def symptom_specialty_components(spark: SparkSession, root: str) -> DataFrame:
+    return cat_ops.symptom_components(catalog(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.late_arrivals(load_table(spark, root, "symptom_requests"))
+
+
+def delivery_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.delivery_duplicates({
+        name: (load_table(spark, root, name), key) for name, key in LOG_KEYS.items()})
