@@ -40,10 +40,10 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 def triage_bundle(spark: SparkSession, root: str) -> DataFrame:
     cat = catalog(spark, root)
-    profile = tri.symptom_profile(cat)
+    profile = cat_ops.bundle_profile(cat, tri.symptom_profile(cat))
     core = tri.triage_core(load_table(spark, root, "symptom_requests"), profile,
-                           carry=("symptoms_input",))
-    return cat_ops.triage_bundle(core, cat, profile)
+                           carry=("symptoms_input",), extra=cat_ops.BUNDLE_EXTRA)
+    return cat_ops.triage_bundle(core, cat.doctors)
 
 
 def log_triage_history(spark: SparkSession, root: str) -> DataFrame:

@@ -60,14 +60,16 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):
         return round(float(v), 9)
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     return v
 
 
