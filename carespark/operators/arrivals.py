@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carespark.plans.ordering import pin
+
 
 def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | None = None
                ) -> DataFrame:
@@ -20,7 +22,7 @@ def max_before(df: DataFrame, order: str, value: str, out: str, buckets: int | N
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    ranged = pin(df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id()))
     tops = ranged.groupBy("_range").agg(F.max(value).alias("_top"))
     earlier = tops.select("_range", F.max("_top").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))

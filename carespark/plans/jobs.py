@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.operators import arrivals, demand
+from carespark.operators import accounts, arrivals, demand, weblog
+from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
 from carespark.schemas import LOG_KEYS
@@ -139,3 +140,139 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def delivery_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.delivery_duplicates({
         name: (load_table(spark, root, name), key) for name, key in LOG_KEYS.items()})
+
+
+def web_posts(spark: SparkSession, root: str, *routes: str, columns: tuple[str, ...] = ()
+              ) -> DataFrame:
+    """One row per request of the given routes, copies collapsed.
+
+    The route filter reaches the Parquet scan, and only ``columns`` (all
+    when empty) travel through the de-duplicating shuffle.
+    """
+    web = load_table(spark, root, "web_requests")
+    if routes:
+        web = web.where(F.col("route").isin(*routes))
+    if columns:
+        web = web.select(*columns)
+    return web.dropDuplicates(["request_id"])
+
+
+_POST = ("request_id", "ts", "route", "user_id", "doctor_id", "form")
+
+
+def doctor_directory(spark: SparkSession, root: str) -> DataFrame:
+    return appts.doctor_directory(load_table(spark, root, "doctors"))
+
+
+def doctor_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return appts.doctor_schedule(load_table(spark, root, "appointments"),
+                                 load_table(spark, root, "patients"),
+                                 load_table(spark, root, "doctors"))
+
+
+def patient_appointments(spark: SparkSession, root: str) -> DataFrame:
+    return appts.patient_appointments(load_table(spark, root, "appointments"),
+                                      load_table(spark, root, "doctors"))
+
+
+def doctor_workload(spark: SparkSession, root: str) -> DataFrame:
+    return appts.doctor_workload(load_table(spark, root, "appointments"),
+                                 load_table(spark, root, "doctors"))
+
+
+def appointment_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return appts.appointment_clashes(load_table(spark, root, "appointments"))
+
+
+def stale_pending_appointments(spark: SparkSession, root: str, as_of: str = "2026-07-01"
+                               ) -> DataFrame:
+    return appts.stale_pending(load_table(spark, root, "appointments"), as_of)
+
+
+def enrich_doctors(spark: SparkSession, root: str) -> DataFrame:
+    return appts.enrich_doctors(load_table(spark, root, "doctors"),
+                                load_table(spark, root, "specialties")).select(
+        "doctor_id", F.col("specialty").alias("specialty_text"), "biography")
+
+
+def specialty_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return appts.specialty_mismatch(load_table(spark, root, "doctors"),
+                                    load_table(spark, root, "specialties"))
+
+
+def doctor_availability(spark: SparkSession, root: str) -> DataFrame:
+    return appts.doctor_availability(load_table(spark, root, "doctors"))
+
+
+def book_appointments(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, _ = appts.book_appointments(web_posts(spark, root, "book_appointment", columns=_POST),
+                                          load_table(spark, root, "appointments"))
+    return outcomes
+
+
+def booking_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
+    bookings = appts.booking_requests(web_posts(spark, root, "book_appointment", columns=_POST))
+    return appts.booking_outcomes_daily(bookings, load_table(spark, root, "doctors"))
+
+
+def apply_status_updates(spark: SparkSession, root: str) -> DataFrame:
+    table, _ = appts.apply_status_updates(web_posts(spark, root, "update_status", columns=_POST),
+                                          load_table(spark, root, "appointments"))
+    return table.select("appointment_id", "user_id", "doctor_id", "status", "last_update")
+
+
+def doctor_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return appts.doctor_decisions(web_posts(spark, root, "update_status", columns=_POST),
+                                  load_table(spark, root, "appointments"))
+
+
+def update_doctor_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return appts.update_doctor_profiles(
+        web_posts(spark, root, "update_profile", columns=_POST),
+        load_table(spark, root, "doctors")).select(
+        "doctor_id", "specialty_id", "name", "specialty", "biography", "last_edit")
+
+
+def register_patients(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, _ = accounts.register_patients(web_posts(spark, root, "patient_auth", columns=_POST),
+                                             load_table(spark, root, "patients"))
+    return outcomes
+
+
+def register_doctors(spark: SparkSession, root: str) -> DataFrame:
+    outcomes, _ = accounts.register_doctors(web_posts(spark, root, "doctor_auth", columns=_POST),
+                                            load_table(spark, root, "doctors"))
+    return outcomes
+
+
+def email_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.email_collisions(load_table(spark, root, "patients"))
+
+
+def failed_sign_ins(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.failed_sign_ins(
+        web_posts(spark, root, "patient_auth", "doctor_auth", columns=_POST),
+        load_table(spark, root, "patients"), load_table(spark, root, "doctors"))
+
+
+def ingest_web_requests(spark: SparkSession, root: str) -> DataFrame:
+    return weblog.route_summary(load_table(spark, root, "web_requests").select(
+        "route", "request_id", "user_id", "doctor_id"))
+
+
+def request_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return weblog.request_sessions(web_posts(spark, root, columns=_POST))
+
+
+def route_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return weblog.route_volume_hourly(web_posts(spark, root, columns=_POST))
+
+
+def patient_activity(spark: SparkSession, root: str) -> DataFrame:
+    return weblog.patient_activity(
+        load_table(spark, root, "patients"), _requests(spark, root),
+        web_posts(spark, root, "book_appointment", "upload_record", "chat", columns=_POST))
+
+
+def ingest_symptom_requests(spark: SparkSession, root: str) -> DataFrame:
+    return weblog.clean_symptom_requests(_requests(spark, root))
