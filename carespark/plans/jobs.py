@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.operators import accounts, arrivals, demand, weblog
+from carespark.operators import accounts, arrivals, demand, records, weblog
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
@@ -276,3 +276,61 @@ def patient_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_symptom_requests(spark: SparkSession, root: str) -> DataFrame:
     return weblog.clean_symptom_requests(_requests(spark, root))
+
+
+def _uploads(spark: SparkSession, root: str) -> DataFrame:
+    return web_posts(spark, root, "upload_record", columns=(*_POST, "file_content"))
+
+
+def _record_replay(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted records with bytes, delete outcomes, record requests)."""
+    accepted = records.ingest_records(_uploads(spark, root)).where(F.col("outcome") == "accepted")
+    posts = web_posts(spark, root, *records.RECORD_ROUTES, columns=_POST)
+    deletes = posts.where(F.col("route") == "delete_record").select(
+        "request_id", "user_id", F.col("form.record_id").alias("record_id"))
+    return accepted, records.record_deletions(accepted, deletes), posts
+
+
+def ingest_records(spark: SparkSession, root: str) -> DataFrame:
+    return records.ingest_records(_uploads(spark, root)).select(
+        "request_id", "outcome", "record_id", "user_id", "file_name", "description",
+        "upload_date", "size_label", "download_path")
+
+
+def delete_records(spark: SparkSession, root: str) -> DataFrame:
+    return _record_replay(spark, root)[1]
+
+
+def record_store_state(spark: SparkSession, root: str) -> DataFrame:
+    accepted, deletions, _ = _record_replay(spark, root)
+    return records.store_state(accepted, deletions)
+
+
+def record_access(spark: SparkSession, root: str) -> DataFrame:
+    accepted, deletions, posts = _record_replay(spark, root)
+    return records.record_access(posts, accepted, deletions)
+
+
+def foreign_record_attempts(spark: SparkSession, root: str) -> DataFrame:
+    accepted, deletions, posts = _record_replay(spark, root)
+    return records.foreign_record_attempts(posts, accepted, deletions)
+
+
+def list_records(spark: SparkSession, root: str) -> DataFrame:
+    accepted, deletions, _ = _record_replay(spark, root)
+    return records.list_records(load_table(spark, root, "patients"),
+                                records.store_state(accepted, deletions))
+
+
+def storage_by_user(spark: SparkSession, root: str) -> DataFrame:
+    accepted, deletions, _ = _record_replay(spark, root)
+    return records.storage_by_user(records.store_state(accepted, deletions))
+
+
+def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    accepted = records.ingest_records(_uploads(spark, root)).where(F.col("outcome") == "accepted")
+    return records.duplicate_files(accepted)
+
+
+def upload_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
+    return records.upload_outcomes_daily(_uploads(spark, root))
