@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.operators import accounts, arrivals, demand, records, weblog
+from carespark.operators import accounts, arrivals, chat, demand, disease, records, weblog
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
@@ -334,3 +334,48 @@ def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     return records.upload_outcomes_daily(_uploads(spark, root))
+
+
+def _chats(spark: SparkSession, root: str) -> DataFrame:
+    return web_posts(spark, root, "chat", columns=(*_POST, "reply_status", "reply_body"))
+
+
+def chat_outbound(spark: SparkSession, root: str) -> DataFrame:
+    return chat.chat_outbound(_chats(spark, root))
+
+
+def chat_replies(spark: SparkSession, root: str) -> DataFrame:
+    return chat.chat_replies(_chats(spark, root)).drop("ts")
+
+
+def chat_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
+    return chat.chat_outcomes_daily(chat.chat_replies(_chats(spark, root)))
+
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    return disease.disease_features(load_table(spark, root, "disease_cases"),
+                                    load_table(spark, root, "symptom_vocabulary"))
+
+
+def disease_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)
+
+
+def fit_disease_model(spark: SparkSession, root: str) -> DataFrame:
+    return disease.holdout_predictions(_features(spark, root))
+
+
+def evaluate_disease_model(spark: SparkSession, root: str) -> DataFrame:
+    return disease.evaluate(disease.holdout_predictions(_features(spark, root)))
+
+
+def predict_disease(spark: SparkSession, root: str) -> DataFrame:
+    model = disease.fit_disease_model(_features(spark, root))
+    return disease.predict_requests(model, web_posts(spark, root, "predict", columns=_POST),
+                                    load_table(spark, root, "symptom_vocabulary"))
+
+
+def vocabulary_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return disease.vocabulary_gaps(web_posts(spark, root, "predict", columns=_POST),
+                                   load_log(spark, root, "disease_cases"),
+                                   load_table(spark, root, "symptom_vocabulary"))
