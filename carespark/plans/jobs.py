@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.operators import accounts, arrivals, chat, demand, disease, records, weblog
+from carespark.operators import accounts, arrivals, chat, demand, disease, quality, records, weblog
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
@@ -379,3 +379,39 @@ def vocabulary_gaps(spark: SparkSession, root: str) -> DataFrame:
     return disease.vocabulary_gaps(web_posts(spark, root, "predict", columns=_POST),
                                    load_log(spark, root, "disease_cases"),
                                    load_table(spark, root, "symptom_vocabulary"))
+
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    return {n: load_table(spark, root, n) for n in names}
+
+
+_CLINIC = ("symptoms", "remedies", "symptom_remedies", "specialties", "symptom_specialties",
+           "doctors", "patients", "appointments")
+
+
+def check_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rows(_tables(spark, root, quality.NOT_NULL))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(_tables(spark, root, quality.UNIQUE))
+
+
+def find_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return quality.find_orphans(_tables(spark, root, _CLINIC))
+
+
+def cascade_delete(spark: SparkSession, root: str, symptoms=(1, 2), remedies=(1,),
+                   specialties=(1,)) -> DataFrame:
+    removed, _ = quality.cascade_delete(
+        _tables(spark, root, ("symptoms", "remedies", "symptom_remedies", "specialties",
+                              "symptom_specialties", "doctors")), symptoms, remedies, specialties)
+    return removed
+
+
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_tables(spark, root)
+
+
+def bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_summary(quality.bulk_load(_tables(spark, root, _CLINIC)))
