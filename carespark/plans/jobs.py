@@ -15,7 +15,11 @@ from carespark.operators import accounts, arrivals, chat, demand, disease, quali
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
+from carespark.plans import incremental
 from carespark.schemas import LOG_KEYS
+from carespark.session import fresh_work_dir
+from carespark.streaming import streams
+from carespark.streaming.common import log_stream, read_sink
 from carespark.sources.tables import load_log, load_table
 
 
@@ -415,3 +419,76 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def bulk_load(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_summary(quality.bulk_load(_tables(spark, root, _CLINIC)))
+
+
+def _stream_dir(spark: SparkSession, name: str, work: str | None) -> str:
+    return work or fresh_work_dir(spark, name)
+
+
+def triage_stream(spark: SparkSession, root: str, work: str | None = None,
+                  glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Runs the triage stream over what has arrived and reads its output."""
+    work = _stream_dir(spark, "triage_stream", work)
+    src = log_stream(spark, root, "symptom_requests", glob, max_files)
+    streams.triage_stream(src, catalog(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return read_sink(spark, f"{work}/out", streams.TRIAGE_SCHEMA)
+
+
+def booking_stream(spark: SparkSession, root: str, work: str | None = None,
+                   glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    work = _stream_dir(spark, "booking_stream", work)
+    src = log_stream(spark, root, "web_requests", glob, max_files).select(*_POST)
+    streams.booking_stream(src, load_table(spark, root, "appointments"), f"{work}/out",
+                           f"{work}/checkpoint")
+    return read_sink(spark, f"{work}/out", streams.BOOKING_SCHEMA)
+
+
+def appointment_state_stream(spark: SparkSession, root: str, work: str | None = None,
+                             glob: str | None = None, max_files: int | None = None
+                             ) -> DataFrame:
+    work = _stream_dir(spark, "appointment_state_stream", work)
+    src = log_stream(spark, root, "web_requests", glob, max_files).select(*_POST)
+    streams.appointment_state_stream(src, f"{work}/changes", f"{work}/checkpoint")
+    return streams.current_appointments(spark, load_table(spark, root, "appointments"),
+                                        f"{work}/changes")
+
+
+def chat_stream(spark: SparkSession, root: str, work: str | None = None,
+                glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    work = _stream_dir(spark, "chat_stream", work)
+    src = log_stream(spark, root, "web_requests", glob, max_files).select(
+        *_POST, "reply_status", "reply_body")
+    streams.chat_stream(src, f"{work}/out", f"{work}/checkpoint")
+    return read_sink(spark, f"{work}/out", streams.CHAT_SCHEMA)
+
+
+def windowed_symptom_counts_stream(spark: SparkSession, root: str, work: str | None = None,
+                                   glob: str | None = None, max_files: int | None = None
+                                   ) -> DataFrame:
+    work = _stream_dir(spark, "windowed_symptom_counts_stream", work)
+    src = log_stream(spark, root, "symptom_requests", glob, max_files)
+    _, result = streams.windowed_symptom_counts(src, catalog(spark, root), f"{work}/state",
+                                                f"{work}/checkpoint")
+    return result(spark)
+
+
+def triage_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """One incremental run over the table (a rerun would take nothing new)."""
+    work = _stream_dir(spark, "triage_incremental", work)
+    cat = catalog(spark, root)
+    profile = tri.symptom_profile(cat)
+    incremental.run_increment(
+        spark, load_table(spark, root, "symptom_requests"), work,
+        lambda todo: tri.triage_core(todo, profile).select(*tri.TRIAGE_COLUMNS))
+    return incremental.results(spark, work, streams.TRIAGE_SCHEMA)
+
+
+def append_triage_history(spark: SparkSession, root: str, state: str) -> int | None:
+    """Appends the history lines of requests not yet logged to
+    ``state/results``, partitioned by day; returns the new mark."""
+    cat = catalog(spark, root)
+    profile = tri.symptom_profile(cat)
+    return incremental.run_increment(
+        spark, load_table(spark, root, "symptom_requests"), state,
+        lambda todo: demand.log_history_rows(tri.triage_core(todo, profile)),
+        results_key=None, partition_by=("date_recorded",))
