@@ -124,13 +124,9 @@ def top_doctors_per_specialty(spark: SparkSession, root: str) -> DataFrame:
 
 def match_doctors_limited(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     cat = catalog(spark, root)
-    lists = cat_ops.top_doctor_lists(cat, k)
-    profile = (tri.symptom_profile(cat).join(lists, "symptom_id", "left")
-               .withColumn("top_doctors", F.coalesce(
-                   "top_doctors", F.array().cast(lists.schema["top_doctors"].dataType))))
-    core = tri.triage_core(load_table(spark, root, "symptom_requests"), profile,
-                           extra=("top_doctors",))
-    return cat_ops.match_doctors_limited(core, k)
+    core = tri.triage_core(load_table(spark, root, "symptom_requests"), tri.symptom_profile(cat))
+    return cat_ops.match_doctors_limited(
+        core, cat_ops.specialty_top_doctors(cat.doctors, cat.specialties, k), k)
 
 
 def symptom_specialty_components(spark: SparkSession, root: str) -> DataFrame:
