@@ -48,13 +48,18 @@ def route_summary(raw: DataFrame) -> DataFrame:
 
 
 def route_table(web: DataFrame, route: str) -> DataFrame:
-    """One route's loaded requests with its form fields as typed columns."""
+    """One route's loaded requests with its form fields as typed columns.
+
+    A form field named like a signed-in actor column (the typed
+    ``doctor_id`` of a booking) is kept as ``form_<name>``.
+    """
     fields = ROUTE_FIELDS.get(route, ())
     extra = ["file_content"] if route == "upload_record" else []
     extra += ["reply_status", "reply_body"] if route == "chat" else []
     return (web.where((F.col("route") == route) & ~quarantined())
             .select("request_id", "ts", "user_id", "doctor_id",
-                    *[F.col("form")[f].alias(f) for f in fields], *extra)
+                    *[F.col("form")[f].alias(f"form_{f}" if f in ("user_id", "doctor_id") else f)
+                      for f in fields], *extra)
             .withColumn("request_date", F.to_date("ts")))
 
 

@@ -20,6 +20,7 @@ from carespark.schemas import LOG_KEYS
 from carespark.session import fresh_work_dir
 from carespark.streaming import streams
 from carespark.streaming.common import log_stream, read_sink
+from carespark.sources import sinks
 from carespark.sources.tables import load_log, load_table
 
 
@@ -488,3 +489,48 @@ def append_triage_history(spark: SparkSession, root: str, state: str) -> int | N
         spark, load_table(spark, root, "symptom_requests"), state,
         lambda todo: demand.log_history_rows(tri.triage_core(todo, profile)),
         results_key=None, partition_by=("date_recorded",))
+
+
+def write_snapshots(spark: SparkSession, root: str, out: str) -> None:
+    """Writes the tables that the replayed requests change, each as a new
+    snapshot ``out/<table>.parquet``: patients and doctors after sign-ups,
+    doctors after profile edits and after enrichment, appointments after
+    bookings and after decisions, and the record store."""
+    _, patients = accounts.register_patients(
+        web_posts(spark, root, "patient_auth", columns=_POST), load_table(spark, root, "patients"))
+    sinks.write_snapshot(patients, f"{out}/patients.parquet", f"{root}/patients.parquet")
+    _, doctors = accounts.register_doctors(
+        web_posts(spark, root, "doctor_auth", columns=_POST), load_table(spark, root, "doctors"))
+    sinks.write_snapshot(doctors, f"{out}/doctors_registered.parquet")
+    edited = appts.update_doctor_profiles(web_posts(spark, root, "update_profile", columns=_POST),
+                                          load_table(spark, root, "doctors")).drop("last_edit")
+    sinks.write_snapshot(edited, f"{out}/doctors_edited.parquet")
+    enriched = appts.enrich_doctors(load_table(spark, root, "doctors"),
+                                    load_table(spark, root, "specialties"))
+    sinks.write_snapshot(enriched, f"{out}/doctors_enriched.parquet")
+    _, booked = appts.book_appointments(web_posts(spark, root, "book_appointment", columns=_POST),
+                                        load_table(spark, root, "appointments"))
+    sinks.write_snapshot(booked, f"{out}/appointments_booked.parquet")
+    decided, _ = appts.apply_status_updates(web_posts(spark, root, "update_status", columns=_POST),
+                                            load_table(spark, root, "appointments"))
+    sinks.write_snapshot(decided.drop("last_update"), f"{out}/appointments_decided.parquet")
+    accepted, deletions, _ = _record_replay(spark, root)
+    records.write_record_store(accepted, deletions, out)
+
+
+def write_ingested_logs(spark: SparkSession, root: str, out: str) -> None:
+    """Clean symptom checks by day, and one table per web route by day."""
+    weblog.write_symptom_requests(weblog.clean_symptom_requests(_requests(spark, root)),
+                                  f"{out}/symptom_requests")
+    weblog.write_route_tables(web_posts(spark, root), f"{out}/web")
+
+
+def write_chat_bodies(spark: SparkSession, root: str, out: str) -> None:
+    """Request bodies of model questions, for the caller of the hosted model."""
+    sinks.write_snapshot(chat.chat_outbound(_chats(spark, root)).where("kind = 'model'")
+                         .select("request_id", "body"), out)
+
+
+def save_disease_model(spark: SparkSession, root: str, out: str) -> None:
+    """Fits on every labelled case and saves the model for later scoring."""
+    disease.save_model(disease.fit_disease_model(_features(spark, root)), out)
