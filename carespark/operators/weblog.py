@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.plans.ordering import pin
+
 # Routes that need a signed-in patient or doctor; a post without one is
 # quarantined instead of loaded.
 PATIENT_ROUTES = ("book_appointment", "upload_record", "view_record", "download_record",
@@ -84,19 +86,42 @@ def actors(web: DataFrame) -> DataFrame:
             .where(F.col("actor_kind").isNotNull()))
 
 
-def request_sessions(web: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits: an actor's requests with no gap above ``gap_minutes``."""
-    a = actors(web).select("actor_kind", "actor_id", "ts", "request_id", "route")
-    w = Window.partitionBy("actor_kind", "actor_id").orderBy("ts", "request_id")
+def request_sessions(web: DataFrame, gap_minutes: int = 30, ranges: int | None = None
+                     ) -> DataFrame:
+    """Visits: an actor's requests with no gap above ``gap_minutes``.
+
+    One account may send a large share of all requests, so an actor's
+    requests are not sent to one task: rows are range-partitioned on (actor,
+    ts, request_id), gaps are found inside each range, and a table with one
+    row per (range, actor) supplies the previous range's last stamp for
+    each range's first row and the session numbers used in earlier ranges.
+    """
+    spark = web.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    actor = ["actor_kind", "actor_id"]
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    rows = actors(web).select(*actor, "ts", "request_id", "route")
+    ranged = pin(rows.repartitionByRange(n, *actor, "ts", "request_id")
+                 .withColumn("_range", F.spark_partition_id()))
+    w = Window.partitionBy("_range", *actor).orderBy("ts", "request_id")
     prev = F.lag("ts").over(w)
-    starts = a.withColumn("_new", F.when(
-        prev.isNull() | (prev < F.col("ts") - F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1)
-        .otherwise(0))
-    sess = starts.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (sess.groupBy("actor_kind", "actor_id", "_s").agg(
+    local = (ranged.withColumn("_inner", F.when(prev.isNotNull() & (prev < F.col("ts") - gap), 1)
+                               .otherwise(0))
+             .withColumn("_cum", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    edges = local.groupBy("_range", *actor).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.sum("_inner").alias("_inners"))
+    wa = Window.partitionBy(*actor).orderBy("_range")
+    before = F.lag("_last").over(wa)
+    edges = (edges.withColumn("_head", F.when(before.isNull() | (before < F.col("_first") - gap), 1)
+                              .otherwise(0))
+             .withColumn("_off", F.coalesce(F.sum(F.col("_head") + F.col("_inners")).over(
+                 wa.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    numbered = (local.join(edges.select("_range", *actor, "_head", "_off"), ["_range", *actor])
+                .withColumn("_session", F.col("_off") + F.col("_head") + F.col("_cum")))
+    return (numbered.groupBy(*actor, "_session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"), F.count_distinct("route").alias("routes"))
-        .drop("_s"))
+        .drop("_session"))
 
 
 def route_volume_hourly(web: DataFrame) -> DataFrame:
