@@ -83,7 +83,8 @@ def symptom_profile(catalog: Catalog) -> DataFrame:
     """One row per catalog symptom with everything triage needs from it.
 
     ``lname`` is the lower-cased name that tokens are matched against (names
-    are not stripped); ``remedy_ids`` are the content ids of its remedies;
+    are not stripped); ``title`` the title-cased name that summaries show,
+    cased once per catalog symptom rather than once per request; ``remedy_ids`` are the content ids of its remedies;
     ``specialties`` pairs each linked specialty with its doctor count.  The
     size is bounded by the catalog, never by requests or doctors.
     """
@@ -94,7 +95,7 @@ def symptom_profile(catalog: Catalog) -> DataFrame:
                  .alias("specialties")))
     base = catalog.symptoms.select(
         "symptom_id", F.lower("symptom_name").alias("lname"), "symptom_name",
-        "doctor_advice", "priority")
+        title_case("symptom_name").alias("title"), "doctor_advice", "priority")
     return (base.join(rem, "symptom_id", "left").join(spec, "symptom_id", "left")
             .withColumn("remedy_ids", F.coalesce("remedy_ids", F.array().cast("array<bigint>")))
             .withColumn("specialties", F.coalesce(
@@ -139,11 +140,11 @@ def triage_core(requests: DataFrame, profile: DataFrame, keep: int = KEEP,
     rows = parsed.select("request_id", "user_id", "ts", "blank", "n_tokens", *carry,
                          F.explode_outer("tokens").alias("token"))
     prof = broadcast_bounded(profile.select(
-        "lname", "symptom_id", "priority", "symptom_name", "remedy_ids", "specialties",
+        "lname", "symptom_id", "priority", "symptom_name", "title", "remedy_ids", "specialties",
         *extra))
     hits = rows.join(prof, rows["token"] == prof["lname"], "left")
-    symptom = F.struct("symptom_id", "priority", "symptom_name", "remedy_ids", "specialties",
-                       *extra)
+    symptom = F.struct("symptom_id", "priority", "symptom_name", "title", "remedy_ids",
+                       "specialties", *extra)
     grouped = hits.groupBy("request_id").agg(
         F.first("user_id").alias("user_id"),
         F.first("ts").alias("ts"),
@@ -158,7 +159,7 @@ def triage_core(requests: DataFrame, profile: DataFrame, keep: int = KEEP,
     remedy_ids = F.array_distinct(F.flatten(F.transform(kept, lambda s: s["remedy_ids"])))
     specs = F.array_distinct(F.flatten(F.transform(kept, lambda s: s["specialties"])))
     doctors = F.aggregate(specs, F.lit(0).cast("bigint"), lambda acc, s: acc + s["n_doctors"])
-    summary = F.array_join(F.transform(kept, lambda s: title_case(s["symptom_name"])), ", ")
+    summary = F.array_join(F.transform(kept, lambda s: s["title"]), ", ")
     return (grouped
             .withColumn("outcome", F.when(F.col("blank"), "empty_input")
                         .when(F.col("n_tokens") == 0, "no_tokens")
