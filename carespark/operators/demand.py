@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.functions.formats import floor_hour, month_start, week_start
 from carespark.functions.text import tokens
 from carespark.operators.triage import REMEDY_CONTENT, kept_symptoms, remedy_contents
 from carespark.plans.sizing import broadcast_bounded
@@ -110,7 +111,7 @@ def recurring_symptoms(core: DataFrame, min_days: int = 3) -> DataFrame:
 def symptom_trend_weekly(core: DataFrame) -> DataFrame:
     """Weekly requests per kept symptom against the previous calendar week."""
     weekly = (kept_symptoms(core)
-              .groupBy(F.to_date(F.date_trunc("week", "ts")).alias("week"), "symptom_id")
+              .groupBy(week_start("ts").alias("week"), "symptom_id")
               .agg(F.count(F.lit(1)).alias("requests")))
     prev = weekly.select(F.date_add("week", 7).alias("week"), "symptom_id",
                          F.col("requests").alias("prev_requests"))
@@ -154,13 +155,19 @@ def token_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].cast("double").alias("p99")))
 
 
-def triage_volume_hourly(core: DataFrame) -> DataFrame:
-    """Hourly requests by outcome and the share sent by the busiest account."""
-    hot = (core.where(F.col("user_id").isNotNull()).groupBy("user_id")
-           .agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "user_id")
-           .limit(1).select("user_id").scalar())
+def triage_volume_hourly(core: DataFrame, requests: DataFrame) -> DataFrame:
+    """Hourly requests by outcome and the share sent by the busiest account.
+
+    The busiest account (most distinct requests, ties to the smaller id) is
+    found from the request log's (user, request) pairs, a cheaper pass than
+    a second one over the triage result.
+    """
+    pairs = (requests.where(F.col("user_id").isNotNull()).select("user_id", "request_id")
+             .distinct())
+    hot = (pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), "user_id").limit(1).select("user_id").scalar())
     o = F.col("outcome")
-    return (core.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    return (core.groupBy(floor_hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         *[F.count(F.when(o == k, 1)).alias(k) for k in ("ok", "empty_input", "no_tokens",
                                                         "no_match")],
@@ -181,7 +188,7 @@ def top_symptoms_monthly(core: DataFrame, top: int = 10) -> DataFrame:
     bounded table built by partial aggregation; the counts are exact, which
     is within any error bound an estimate would be held to.
     """
-    counts = (kept_symptoms(core).groupBy(F.to_date(F.date_trunc("month", "ts")).alias("month"),
+    counts = (kept_symptoms(core).groupBy(month_start("ts").alias("month"),
                                           "symptom_id")
               .agg(F.count(F.lit(1)).cast("double").alias("count_estimate")))
     w = Window.partitionBy("month").orderBy(F.desc("count_estimate"), "symptom_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.functions.formats import size_label
+from carespark.functions.formats import compact_stamp, floor_second, size_label, stamp
 from carespark.functions.text import or_default, safe_filename, strip
 from carespark.plans.ordering import positions
 
@@ -43,11 +43,11 @@ def ingest_records(uploads: DataFrame) -> DataFrame:
     # A missing user prints as Python prints None inside the name template.
     user = F.coalesce(F.col("user_id").cast("string"), F.lit("None"))
     file_name = F.format_string("user%s_%s_%s", user,
-                                F.date_format("ts", "yyyyMMdd_HHmmss"), F.col("safe"))
+                                compact_stamp("ts"), F.col("safe"))
     accepted = numbered.select(
         "request_id", "outcome", "record_id", "user_id", file_name.alias("file_name"),
         F.coalesce(F.nullif(strip("form.description"), F.lit("")), F.col("safe")).alias("description"),
-        F.date_trunc("second", "ts").alias("upload_date"),
+        floor_second("ts").alias("upload_date"),
         size_label(F.length("file_content")).alias("size_label"),
         F.concat(F.lit("/uploads/"), file_name).alias("download_path"),
         F.length("file_content").cast("bigint").alias("length"), "file_content")
@@ -151,7 +151,7 @@ def list_records(patients: DataFrame, state: DataFrame) -> DataFrame:
         F.col("upload_date").alias("_d"), F.col("record_id").alias("_r"),
         F.col("record_id").alias("record_id"), "file_name",
         or_default("description", "Medical Document").alias("description"),
-        F.date_format("upload_date", "yyyy-MM-dd HH:mm:ss").alias("upload_date"),
+        stamp("upload_date").alias("upload_date"),
         F.concat(F.lit("/uploads/"), F.col("file_name")).alias("download_path"),
         F.when(F.col("file_exists"), size_label("length")).alias("file_size"))
     per_user = state.groupBy("user_id").agg(F.collect_list(entry).alias("rs"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.functions.formats import floor_hour
 from carespark.plans.ordering import pin
 
 # Routes that need a signed-in patient or doctor; a post without one is
@@ -126,7 +127,7 @@ def request_sessions(web: DataFrame, gap_minutes: int = 30, ranges: int | None =
 
 def route_volume_hourly(web: DataFrame) -> DataFrame:
     """Hourly requests per route and distinct signed-in people."""
-    hour = F.date_trunc("hour", "ts").alias("hour")
+    hour = floor_hour("ts").alias("hour")
     reqs = web.groupBy(hour, "route").agg(F.count(F.lit(1)).alias("requests"))
     people = F.filter(F.array(
         F.when(F.col("user_id").isNotNull(), F.struct(F.lit("p").alias("k"), F.col("user_id").alias("i"))),

@@ -107,7 +107,8 @@ def approx_tokens_per_request_quantiles(spark: SparkSession, root: str) -> DataF
 
 
 def triage_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return demand.triage_volume_hourly(triage_core(spark, root))
+    return demand.triage_volume_hourly(triage_core(spark, root),
+                                       load_table(spark, root, "symptom_requests"))
 
 
 def approx_distinct_patients_per_symptom(spark: SparkSession, root: str) -> DataFrame:

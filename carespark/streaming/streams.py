@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carespark.functions.formats import floor_hour
 from carespark.operators import appointments as appts
 from carespark.operators import chat as chat_ops
 from carespark.operators import triage as tri
@@ -164,7 +165,7 @@ def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str
         on_time = prior.where(F.col("_prior").isNull() | (F.col("ts") >= F.col("_prior") - delay))
         core = tri.triage_core(on_time.drop("_prior"), profile)
         counts = (tri.kept_symptoms(core)
-                  .groupBy(F.date_trunc("hour", "ts").alias("window_start"), "symptom_id")
+                  .groupBy(floor_hour("ts").alias("window_start"), "symptom_id")
                   .agg(F.count(F.lit(1)).alias("requests")))
         windows = (latest(spark, open_, WINDOW_SCHEMA, epoch).unionByName(counts)
                    .groupBy("window_start", "symptom_id").agg(F.sum("requests").alias("requests")))

@@ -233,3 +233,18 @@ def test_multi_hot_is_exact_and_case_sensitive(spark):
     got = {r.case_id: (r.features, r.known_items)
            for r in disease.disease_features(cases, vocab).collect()}
     assert got == {1: ([1, 0, 0], 1), 2: ([0, 0, 0], 0)}
+
+
+def test_stamps_ignore_the_session_time_zone(spark):
+    from carespark.functions.formats import compact_stamp, floor_hour, floor_second, stamp
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; a stamp without time
+        # zone must keep its wall-clock fields anyway.
+        df = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:15.5' AS ts")
+        r = df.select(stamp("ts"), compact_stamp("ts"), floor_second("ts"), floor_hour("ts")).first()
+        assert r[0] == "2025-03-09 02:30:15" and r[1] == "20250309_023015"
+        assert r[2] == dt.datetime(2025, 3, 9, 2, 30, 15) and r[3] == dt.datetime(2025, 3, 9, 2, 0)
+        assert dict(df.select(floor_hour("ts").alias("h")).dtypes)["h"] == "timestamp_ntz"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
