@@ -127,6 +127,12 @@ def chat_stream(web: DataFrame, out: str, checkpoint: str, until_done: bool = Tr
     return run(posts, handle, checkpoint, until_done)
 
 
+def _wall_clock(value) -> F.Column:
+    # A stamp without time zone as a literal of that type; a Python datetime
+    # literal would be read in the session time zone.
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))
+
+
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("symptom_id", T.LongType()),
     T.StructField("requests", T.LongType())])
@@ -161,7 +167,7 @@ def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str
         prior = max_before(new.select("request_id", "user_id", "ts", "symptoms_input"),
                            "request_id", "ts", "_prior")
         if prev is not None:
-            prior = prior.withColumn("_prior", F.greatest("_prior", F.lit(prev)))
+            prior = prior.withColumn("_prior", F.greatest("_prior", _wall_clock(prev)))
         on_time = prior.where(F.col("_prior").isNull() | (F.col("ts") >= F.col("_prior") - delay))
         core = tri.triage_core(on_time.drop("_prior"), profile)
         counts = (tri.kept_symptoms(core)
@@ -174,7 +180,7 @@ def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str
         if now is None:
             closed = F.lit(False)
         else:
-            closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(now) - delay
+            closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= _wall_clock(now) - delay
         windows = pin(windows.withColumn("_closed", closed))
         write_epoch(windows.where("_closed").drop("_closed"), out, epoch)
         write_epoch(windows.where(~F.col("_closed")).drop("_closed"), open_, epoch)
