@@ -42,17 +42,27 @@ def run_increment(spark: SparkSession, source: DataFrame, state: str,
     ``state/results``; returns the new mark (None when nothing was new).
 
     ``results_key`` names the results column holding the source key, if
-    any; without one the stored mark alone says where to resume.
+    any; without one the stored mark alone says where to resume, and each
+    run's rows go to ``results/run=<mark>``.
     """
     mark = current_mark(spark, state, results_key)
     todo = source if mark is None else source.where(F.col(key) > mark)
     top = todo.select(F.max(key)).first()[0]
     if top is None:
         return None
-    writer = compute(todo.where(F.col(key) <= top)).write.mode("append")
+    rows = compute(todo.where(F.col(key) <= top))
+    if results_key:
+        writer = rows.write.mode("append")
+        target = f"{state}/results"
+    else:
+        # Without the key in the rows, each run owns the folder named by the
+        # mark it will store: a run repeated after stopping before its mark
+        # was stored covers the same range and replaces its own folder.
+        writer = rows.write.mode("overwrite")
+        target = f"{state}/results/run={int(top)}"
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{state}/results")
+    writer.parquet(target)
     spark.createDataFrame([(int(top),)], MARK).write.mode("append").parquet(f"{state}/marks")
     return int(top)
 

@@ -132,8 +132,15 @@ def test_incremental_runs_cover_the_table_once(spark, odd):
 
 def test_history_is_appended_once(spark, odd):
     state = tempfile.mkdtemp(prefix="hist-", dir="/tmp")
-    assert jobs.append_triage_history(spark, odd, state) is not None
+    mark = jobs.append_triage_history(spark, odd, state)
+    assert mark is not None
     assert jobs.append_triage_history(spark, odd, state) is None
+    # A run that stopped after writing its rows but before storing its mark
+    # is repeated over the same range and must not add the lines twice.
+    spark.read.parquet(f"{state}/marks").where(f"mark < {mark}").write.mode("overwrite") \
+        .parquet(f"{state}/marks_kept")
+    spark.read.parquet(f"{state}/marks_kept").write.mode("overwrite").parquet(f"{state}/marks")
+    assert jobs.append_triage_history(spark, odd, state) == mark
     got = spark.read.parquet(f"{state}/results").select(
         "user_id", "symptom_name", "remedy_suggested", "date_recorded")
     assert_same_rows(spark_rows(got), spark_rows(jobs.log_triage_history(spark, odd)))
