@@ -49,8 +49,17 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def first_seen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
-    """Batch rows whose key no earlier batch committed, one row per key."""
-    return batch.dropDuplicates([key]).join(committed.select(key), key, "left_anti")
+    """Batch rows whose key no earlier batch committed, one row per key.
+
+    Only committed keys inside the batch's own key range are read; keys grow
+    with arrival, so Parquet min/max statistics let the scan skip the files
+    of older batches instead of re-reading the whole sink every batch.
+    """
+    low, high = batch.select(F.min(key), F.max(key)).first()
+    if low is None:
+        return batch.limit(0)
+    near = committed.select(key).where(F.col(key).between(low, high))
+    return batch.dropDuplicates([key]).join(near, key, "left_anti")
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

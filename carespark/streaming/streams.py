@@ -110,6 +110,16 @@ def current_appointments(spark: SparkSession, appointments: DataFrame, changes:
                     F.col("c.last_update").alias("last_update")))
 
 
+def compact_appointments(spark: SparkSession, appointments: DataFrame, changes: str, out: str
+                         ) -> None:
+    """Folds every committed upsert into a new appointments snapshot at
+    ``out``, which can then serve as the starting table of a new stream."""
+    current = current_appointments(spark, appointments, changes).drop("last_update")
+    base = appointments.drop("status").join(current.select("appointment_id", "status"),
+                                            "appointment_id")
+    base.select(*appointments.columns).write.mode("overwrite").parquet(out)
+
+
 CHAT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])

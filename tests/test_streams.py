@@ -73,6 +73,17 @@ def test_appointment_state_stream_equals_batch(spark, odd):
     assert_same_rows(spark_rows(got), spark_rows(jobs.apply_status_updates(spark, odd)))
 
 
+def test_compacted_appointments_keep_every_decision(spark, odd):
+    work = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    jobs.appointment_state_stream(spark, odd, work=work)
+    out = f"{work}/compacted"
+    streams.compact_appointments(spark, jobs.load_table(spark, odd, "appointments"),
+                                 f"{work}/changes", out)
+    got = spark.read.parquet(out).select("appointment_id", "user_id", "doctor_id", "status")
+    want = jobs.apply_status_updates(spark, odd).drop("last_update")
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
 def test_booking_stream_matches_bookings(spark, odd):
     got = spark_rows(_stream_in_two_runs(spark, odd, "web_requests", jobs.booking_stream))
     want = [r for r in spark_rows(jobs.book_appointments(spark, odd)) if r[1] == "booked"]
