@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from carespark.operators import reference_sql
 from carespark.plans import jobs
