@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.llm import mixing, packing, simhash
+from carespark.llm import language, mixing, packing, pages, repeats, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,6 +19,46 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    left = repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of close others and its group."""
+    return vectors.near_vectors(_table(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract_pages(_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def _held_out(key: str) -> Column:
+    """A fifth of all rows, by a checksum of their key, that no model learns from."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, root, "documents").withColumn("held_out", _held_out("doc_id"))
+    model = language.fit_language_model(docs.where("NOT held_out"))
+    return (docs.select("doc_id", "held_out", language.language_of(model, F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.label").alias("lang_pred"), "found.score"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", _held_out("doc_id").alias("held_out"))
+    labels = _table(spark, root, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    return (docs.select("doc_id", "held_out", toxicity.toxicity_of(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash and the smallest id of its near-duplicate group."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
