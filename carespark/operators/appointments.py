@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carespark.functions.formats import availability_mode
 from carespark.functions.text import or_default, strip
 from carespark.plans.ordering import positions
-from carespark.plans.sizing import broadcast_bounded
+from carespark.plans.sizing import broadcast_catalog
 
 DECISIONS = ("Approved", "Rejected")
 LIVE = ("Pending", "Approved")
@@ -113,7 +113,7 @@ def stale_pending(appointments: DataFrame, as_of: str = "2026-07-01") -> DataFra
 
 def enrich_doctors(doctors: DataFrame, specialties: DataFrame) -> DataFrame:
     """Doctors with specialty text from the id and a generated biography."""
-    spec = broadcast_bounded(specialties.select("specialty_id", "specialty_name"))
+    spec = broadcast_catalog(specialties.select("specialty_id", "specialty_name"))
     d = doctors.join(spec, "specialty_id", "left")
     text = F.coalesce("specialty_name", F.lit(DEFAULT_SPECIALTY))
     bio = F.when(F.col("experience").isNotNull() & F.col("availability").isNotNull(), F.concat(
@@ -125,7 +125,7 @@ def enrich_doctors(doctors: DataFrame, specialties: DataFrame) -> DataFrame:
 
 def specialty_mismatch(doctors: DataFrame, specialties: DataFrame) -> DataFrame:
     """Doctors whose stored specialty text differs from their specialty's name."""
-    spec = broadcast_bounded(specialties.select("specialty_id", "specialty_name"))
+    spec = broadcast_catalog(specialties.select("specialty_id", "specialty_name"))
     d = doctors.select("doctor_id", "specialty_id", F.col("specialty").alias("specialty_text")
                        ).join(spec, "specialty_id", "left")
     cleaned = strip("specialty_text")
@@ -141,7 +141,7 @@ def doctor_availability(doctors: DataFrame) -> DataFrame:
     a = F.col("availability")
     rest = F.when(F.instr(a, "/") > 0, F.expr("substr(availability, instr(availability, '/') + 1)"))
     hhmm = "([01][0-9]|2[0-3]):([0-5][0-9])"
-    ok = F.coalesce(rest.rlike(f"^{hhmm}-{hhmm}$"), F.lit(False))
+    ok = F.coalesce(rest.rlike(rf"\A{hhmm}-{hhmm}\z"), F.lit(False))
     start = F.when(ok, F.substring(rest, 1, 5))
     end = F.when(ok, F.substring(rest, 7, 5))
 
@@ -243,14 +243,17 @@ def doctor_decisions(web: DataFrame, appointments: DataFrame) -> DataFrame:
                       F.when(F.col("_named") > 0, F.col("_own") / F.col("_named")).alias("own_share"))
 
 
+def profile_edits(web: DataFrame) -> DataFrame:
+    """Signed-in doctors' edits: name, specialty text and biography, stripped."""
+    f = F.col("form")
+    return (web.where((F.col("route") == "update_profile") & F.col("doctor_id").isNotNull())
+            .select("doctor_id", "request_id", *[F.coalesce(strip(f[c]), F.lit("")).alias(c)
+                                                 for c in ("name", "specialty", "biography")]))
+
+
 def update_doctor_profiles(web: DataFrame, doctors: DataFrame) -> DataFrame:
     """Doctors after their last profile edit: name, specialty text, biography."""
-    f = F.col("form")
-    edits = (web.where((F.col("route") == "update_profile") & F.col("doctor_id").isNotNull())
-             .select("doctor_id", "request_id",
-                     *[F.coalesce(strip(f[c]), F.lit("")).alias(c)
-                       for c in ("name", "specialty", "biography")]))
-    last = edits.groupBy("doctor_id").agg(
+    last = profile_edits(web).groupBy("doctor_id").agg(
         F.max_by(F.struct("request_id", "name", "specialty", "biography"), "request_id").alias("e"))
     j = doctors.join(last, "doctor_id", "left")
     edited = F.col("e").isNotNull()

@@ -40,21 +40,25 @@ def late_arrivals(requests: DataFrame) -> DataFrame:
     late = (max_before(base, "request_id", "ts", "max_prior_ts")
             .where(F.col("ts") < F.col("max_prior_ts")))
     return (late.dropDuplicates(["request_id"])
-            .withColumn("lateness_seconds",
-                        F.timestamp_diff("SECOND", F.col("ts"), F.col("max_prior_ts"))))
+            .withColumn("lateness_seconds", F.expr(
+                # An interval of wall-clock stamps; a difference of instants
+                # would follow the session time zone's clock changes.
+                "CAST(CAST(max_prior_ts - ts AS INTERVAL SECOND) AS BIGINT)")))
 
 
 def delivery_duplicates(logs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per log: rows, distinct keys, repeated rows and keys whose copies differ.
 
     Copies of a key are compared through a hash of the whole row's JSON text
-    (nested values and bytes by value, NULLs equal), so each key needs only
-    its count and its distinct hashes.
+    (nested values and bytes by value, stamps to the microsecond, NULLs
+    equal), so each key needs only its count and its distinct hashes.
     """
     parts = []
     for name, (df, key) in logs.items():
         row_hash = F.sha2(F.to_json(F.struct(*[
-            F.hex(c).alias(c) if isinstance(df.schema[c].dataType, T.BinaryType) else F.col(c)
+            F.hex(c).alias(c) if isinstance(df.schema[c].dataType, T.BinaryType)
+            else F.col(c).cast("string").alias(c) if isinstance(df.schema[c].dataType, T.TimestampNTZType)
+            else F.col(c)
             for c in df.columns])), 256)
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
                                       F.count_distinct(row_hash).alias("versions"))

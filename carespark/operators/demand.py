@@ -1,7 +1,8 @@
 """Demand analytics over triaged symptom checks.
 
-All of these start from ``triage.triage_core`` (one row per distinct request)
-or from the request log itself, and aggregate with map-side partial
+These start from ``triage.match_symptoms`` where the symptoms a request names
+are enough, from ``triage.triage_core`` where remedies or doctors count too
+(either has one row per distinct request), or from the log, and use partial
 aggregation, so a hot account or a popular symptom only ever reaches the
 shuffle as one partial row per task.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from carespark.functions.formats import floor_hour, month_start, week_start
 from carespark.functions.text import tokens
 from carespark.operators.triage import REMEDY_CONTENT, kept_symptoms, remedy_contents
-from carespark.plans.sizing import broadcast_bounded
+from carespark.plans.sizing import broadcast_catalog
 
 
 def unmatched_tokens(requests: DataFrame, symptoms: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def unmatched_tokens(requests: DataFrame, symptoms: DataFrame) -> DataFrame:
     ``requests`` must hold one row per request (copies removed).  Each token
     is counted per request and in total, repeats within a request included.
     """
-    names = broadcast_bounded(symptoms.select(F.lower("symptom_name").alias("token")).distinct())
+    names = broadcast_catalog(symptoms.select(F.lower("symptom_name").alias("token")).distinct())
     per_request = (requests.select("request_id", F.explode(tokens("symptoms_input")).alias("token"))
                    .join(names, "token", "left_anti")
                    .groupBy("token", "request_id").agg(F.count(F.lit(1)).alias("n")))
@@ -31,10 +32,11 @@ def unmatched_tokens(requests: DataFrame, symptoms: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("n").alias("occurrences"))
 
 
-def symptom_demand_daily(core: DataFrame) -> DataFrame:
+def symptom_demand_daily(core: DataFrame, symptoms: DataFrame) -> DataFrame:
     """Requests that kept each symptom, per calendar day."""
     return (kept_symptoms(core).groupBy(F.to_date("ts").alias("day"), "symptom_id")
-            .agg(F.count(F.lit(1)).alias("requests"), F.first("symptom_name").alias("symptom_name"))
+            .agg(F.count(F.lit(1)).alias("requests"))
+            .join(broadcast_catalog(symptoms.select("symptom_id", "symptom_name")), "symptom_id")
             .select("day", "symptom_id", "symptom_name", "requests"))
 
 
@@ -58,7 +60,7 @@ def specialty_demand(core: DataFrame, per_specialty: DataFrame) -> DataFrame:
 
 def unserved_symptoms(core: DataFrame) -> DataFrame:
     """Per kept symptom: requests that kept it and those that found no doctor."""
-    return (kept_symptoms(core).groupBy("symptom_id").agg(
+    return (kept_symptoms(core, "doctor_count").groupBy("symptom_id").agg(
         F.count(F.lit(1)).alias("kept_requests"),
         F.count(F.when(F.col("doctor_count") == 0, 1)).alias("unserved_requests"))
         .withColumn("unserved_share", F.col("unserved_requests") / F.col("kept_requests")))
@@ -92,7 +94,7 @@ def remedy_exposure(core: DataFrame, remedies: DataFrame) -> DataFrame:
               .select(F.explode(F.array_distinct(F.flatten(
                   F.transform("kept", lambda s: s["remedy_ids"])))).alias("content_id"))
               .groupBy("content_id").agg(F.count(F.lit(1)).alias("requests")))
-    content = broadcast_bounded(remedy_contents(remedies).select("content_id", *REMEDY_CONTENT)
+    content = broadcast_catalog(remedy_contents(remedies).select("content_id", *REMEDY_CONTENT)
                                 .dropDuplicates(["content_id"]))
     return counts.join(content, "content_id").select(*REMEDY_CONTENT, "requests")
 

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.plans.sizing import broadcast_bounded
+from carespark.plans.sizing import broadcast_catalog
 
 
 def multi_hot(items: DataFrame, vocabulary: DataFrame, key: str, list_col: str) -> DataFrame:
@@ -27,7 +27,7 @@ def multi_hot(items: DataFrame, vocabulary: DataFrame, key: str, list_col: str)
     list gives all zeros.
     """
     size = vocabulary.select(F.count(F.lit(1))).scalar()
-    vocab = broadcast_bounded(vocabulary.select(F.col("symptom").alias("_item"), "pos"))
+    vocab = broadcast_catalog(vocabulary.select(F.col("symptom").alias("_item"), "pos"))
     exploded = items.select(key, F.explode_outer(F.array_distinct(list_col)).alias("_item"))
     found = (exploded.join(vocab, "_item", "left").groupBy(key)
              .agg(F.collect_set("pos").alias("_pos")))
@@ -107,8 +107,8 @@ def predict_requests(model: PipelineModel, requests: DataFrame, vocabulary: Data
 
 def vocabulary_gaps(requests: DataFrame, cases: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """List items the vocabulary does not know, per source, with counts."""
-    vocab = broadcast_bounded(vocabulary.select(F.col("symptom").alias("item")))
-    lowered = broadcast_bounded(vocabulary.select(F.lower("symptom").alias("_l")).distinct()
+    vocab = broadcast_catalog(vocabulary.select(F.col("symptom").alias("item")))
+    lowered = broadcast_catalog(vocabulary.select(F.lower("symptom").alias("_l")).distinct()
                                 .withColumn("case_only", F.lit(True)))
     items = (requests.select(F.lit("predict").alias("source"),
                              F.explode("form.symptoms").alias("item"))

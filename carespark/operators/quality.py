@@ -121,7 +121,7 @@ def cascade_delete(tables: dict[str, DataFrame], symptoms: tuple[int, ...] = (1,
     Links of a removed symptom, remedy or specialty go with it, and so do the
     doctors of a removed specialty; appointments are left alone.
     """
-    s, r, p = (list(map(int, x)) or [-1] for x in (symptoms, remedies, specialties))
+    s, r, p = (list(map(int, x)) for x in (symptoms, remedies, specialties))
     gone = {
         "symptoms": F.col("symptom_id").isin(s),
         "remedies": F.col("rec_id").isin(r),
@@ -170,38 +170,28 @@ BULK_KEYS = {
 }
 
 
-def bulk_load(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Tables renumbered from 1 in input order (the order of their current
-    ids), with every declared reference moved to the new parent id.
+def bulk_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """``(new tables, new ids)``: rows renumbered from 1 in the order of their
+    current ids, with every declared reference moved to the new parent id.
 
-    A reference that names no parent becomes NULL, which ``check_rows``
-    and ``find_orphans`` then report.
+    A reference that names no parent must not come to name one, so it turns
+    negative, which no new id is; loading the result again changes nothing.
+    ``new ids`` has one row per loaded row: table_name, old_id, new_id.
     """
-    mapping = {}
-    renumbered = {}
-    for name, key in BULK_KEYS.items():
-        df = positions(tables[name], [F.col(key).asc_nulls_last()], out="_new")
-        mapping[name] = df.select(F.col(key).alias("_old"), F.col("_new"))
-        renumbered[name] = df
+    placed = {name: positions(tables[name], [F.col(key).asc_nulls_last()], out="_new")
+              for name, key in BULK_KEYS.items()}
+    mapping = {name: placed[name].select(F.col(key).alias("old_id"), F.col("_new").alias("new_id"))
+               for name, key in BULK_KEYS.items()}
     out = {}
     for name, key in BULK_KEYS.items():
-        df = renumbered[name].withColumn(key, F.col("_new")).drop("_new")
+        df = placed[name].withColumn(key, F.col("_new")).drop("_new")
         for child, col, parent, _ in REFERENCES:
-            if child != name:
-                continue
-            m = mapping[parent].withColumnRenamed("_old", col).withColumnRenamed("_new", "_to")
-            df = df.join(m, col, "left").withColumn(col, F.col("_to")).drop("_to")
+            if child == name:
+                df = (df.join(mapping[parent], F.col(col) == F.col("old_id"), "left")
+                      .withColumn(col, F.coalesce("new_id", -F.abs(col))).drop("old_id", "new_id"))
         out[name] = df.select(*tables[name].columns)
-    return out
-
-
-def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and id range of each renumbered table."""
-    return _union([df.agg(F.count(F.lit(1)).alias("rows"),
-                          F.min(BULK_KEYS[n]).alias("first_id"),
-                          F.max(BULK_KEYS[n]).alias("last_id"))
-                   .select(F.lit(n).alias("table_name"), "rows", "first_id", "last_id")
-                   for n, df in tables.items()])
+    return out, _union([m.select(F.lit(name).alias("table_name"), "old_id", "new_id")
+                        for name, m in mapping.items()])
 
 
 def write_tables(tables: dict[str, DataFrame], out: str) -> None:

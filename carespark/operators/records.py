@@ -15,17 +15,32 @@ from pyspark.sql import functions as F
 from carespark.functions.formats import compact_stamp, floor_second, size_label, stamp
 from carespark.functions.text import or_default, safe_filename, strip
 from carespark.plans.ordering import positions
+from carespark.sources.tables import table_path
 
 ALLOWED_TYPES = ("pdf", "png", "jpg", "jpeg")
 ACCESS_ROUTES = ("view_record", "download_record")
 RECORD_ROUTES = ("view_record", "download_record", "delete_record")
 
 
+def upload_facts(web: DataFrame) -> DataFrame:
+    """Upload posts with the ``length`` and ``content_sha256`` of their file in its place.
+
+    Everything but the writer of the store works on these, so file bytes are
+    read where they lie and never shuffled or checkpointed; a query that
+    needs neither column does not read them at all.
+    """
+    return (web.where(F.col("route") == "upload_record")
+            .select("request_id", "ts", "user_id", "form",
+                    F.length("file_content").cast("bigint").alias("length"),
+                    F.sha2("file_content", 256).alias("content_sha256"))
+            .dropDuplicates(["request_id"]))
+
+
 def validate_uploads(uploads: DataFrame) -> DataFrame:
-    """Adds ``outcome``: the first failing check, else ``accepted``."""
+    """Adds ``outcome`` to ``upload_facts``: the first failing check, else ``accepted``."""
     name = F.col("form.filename")
     ext = F.lower(F.substring_index(name, ".", -1))
-    return uploads.withColumn("outcome", F.when(F.col("file_content").isNull(), "no_file")
+    return uploads.withColumn("outcome", F.when(F.col("length").isNull(), "no_file")
                               .when(F.coalesce(name, F.lit("")) == "", "no_filename")
                               .when(~name.contains(".") | ~ext.isin(*ALLOWED_TYPES), "bad_type")
                               .otherwise("accepted"))
@@ -38,7 +53,9 @@ def ingest_records(uploads: DataFrame) -> DataFrame:
     stored name joins the user, the upload second and the sanitised name.
     """
     v = validate_uploads(uploads)
-    ok = v.where(F.col("outcome") == "accepted").withColumn("safe", safe_filename("form.filename"))
+    ok = v.where(F.col("outcome") == "accepted").select(
+        "request_id", "outcome", "user_id", "ts", "length", "content_sha256",
+        safe_filename("form.filename").alias("safe"), strip("form.description").alias("typed"))
     numbered = positions(ok, [F.col("request_id").asc()], out="record_id")
     # A missing user prints as Python prints None inside the name template.
     user = F.coalesce(F.col("user_id").cast("string"), F.lit("None"))
@@ -46,11 +63,11 @@ def ingest_records(uploads: DataFrame) -> DataFrame:
                                 compact_stamp("ts"), F.col("safe"))
     accepted = numbered.select(
         "request_id", "outcome", "record_id", "user_id", file_name.alias("file_name"),
-        F.coalesce(F.nullif(strip("form.description"), F.lit("")), F.col("safe")).alias("description"),
+        F.coalesce(F.nullif("typed", F.lit("")), F.col("safe")).alias("description"),
         floor_second("ts").alias("upload_date"),
-        size_label(F.length("file_content")).alias("size_label"),
+        size_label("length").alias("size_label"),
         F.concat(F.lit("/uploads/"), file_name).alias("download_path"),
-        F.length("file_content").cast("bigint").alias("length"), "file_content")
+        "length", "content_sha256")
     others = v.where(F.col("outcome") != "accepted").select("request_id", "outcome")
     return accepted.unionByName(others, allowMissingColumns=True)
 
@@ -177,7 +194,7 @@ def storage_by_user(state: DataFrame) -> DataFrame:
 
 def duplicate_files(records: DataFrame) -> DataFrame:
     """Users who uploaded equal bytes more than once."""
-    return (records.groupBy("user_id", F.sha2("file_content", 256).alias("content_sha256"))
+    return (records.groupBy("user_id", "content_sha256")
             .agg(F.count(F.lit(1)).alias("uploads"),
                  F.array_sort(F.collect_list("record_id")).alias("record_ids"))
             .where(F.col("uploads") >= 2))
@@ -191,21 +208,22 @@ def upload_outcomes_daily(uploads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("uploads"),
         *[F.count(F.when(o == k, 1)).alias(k) for k in ("accepted", "no_file", "no_filename",
                                                          "bad_type")],
-        F.coalesce(F.sum(F.when(o == "accepted", F.length("file_content"))), F.lit(0))
+        F.coalesce(F.sum(F.when(o == "accepted", F.col("length"))), F.lit(0))
         .cast("bigint").alias("accepted_bytes"))
 
 
-def write_record_store(records: DataFrame, deletions: DataFrame, out: str) -> None:
-    """Writes ``out/files`` (bytes by name, last upload wins, deleted names
-    dropped) before ``out/user_records``, so no row names unwritten bytes."""
-    last_put = (records.groupBy("file_name")
-                .agg(F.max_by(F.struct("request_id", "file_content"), "request_id").alias("p")))
-    present = final_files(file_events(records, deletions)).select("file_name")
-    files = (last_put.join(present, "file_name", "left_semi")
-             .select("file_name", F.length("p.file_content").cast("bigint").alias("length"),
-                     F.col("p.file_content").alias("content")))
-    files.write.mode("overwrite").parquet(f"{out}/files")
-    state = store_state(records, deletions)
-    state.select("record_id", "user_id", "file_name", "description", "upload_date") \
-        .write.mode("overwrite").parquet(f"{out}/user_records")
+def write_record_store(records: DataFrame, deletions: DataFrame, web: DataFrame, out: str) -> None:
+    """Writes the tables ``files`` (bytes by name, last upload wins, deleted
+    names dropped) before ``user_records``, so no row names unwritten bytes.
 
+    This is the one step that reads file bytes: those of the uploads whose
+    file is still in the store, found by request.
+    """
+    last = records.groupBy("file_name").agg(F.max("request_id").alias("request_id"))
+    kept = last.join(final_files(file_events(records, deletions)), "file_name").select("request_id", "file_name")
+    bytes_ = (web.where(F.col("route") == "upload_record").select("request_id", "file_content")
+              .join(kept, "request_id").dropDuplicates(["request_id"]))
+    bytes_.select("file_name", F.length("file_content").cast("bigint").alias("length"),
+                  F.col("file_content").alias("content")).write.mode("overwrite").parquet(table_path(out, "files"))
+    store_state(records, deletions).select("record_id", "user_id", "file_name", "description", "upload_date") \
+        .write.mode("overwrite").parquet(table_path(out, "user_records"))

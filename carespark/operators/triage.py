@@ -6,13 +6,13 @@ kept symptoms lead to remedies (through ``symptom_remedies``) and to
 specialties and their doctors (through ``symptom_specialties``).
 
 The catalog is fixed in size while requests grow without bound, so the plan
-is built around one broadcast and one shuffle: every catalog fact a request
-needs is folded into a per-symptom *profile* (size-checked, then broadcast),
-each request's tokens are matched against it where the request row lives,
-and a single aggregation keyed on ``request_id`` gathers the matches and
-collapses repeated deliveries of a request at the same time.  Counts that
-would need a fan-out over doctors are sums of per-specialty counts instead,
-since a doctor has exactly one specialty.
+is built around one shuffle: each request's tokens are matched against the
+broadcast names where the request row lives, and a single aggregation keyed
+on ``request_id`` gathers the matched ids and collapses repeated deliveries of
+a request at the same time.  What the catalog says about the few kept symptoms,
+folded into one *profile* row per symptom, is looked up after that.  Counts
+that would need a fan-out over doctors are sums of per-specialty counts
+instead, since a doctor has exactly one specialty.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.functions.text import strip, title_case, tokens
-from carespark.plans.sizing import broadcast_bounded
+from carespark.plans.sizing import broadcast_catalog
 
 # A request keeps at most this many matched symptoms.
 KEEP = 3
@@ -126,52 +126,74 @@ def top_symptoms(matched: Column, k: int = KEEP) -> Column:
                   ).otherwise(matched)
 
 
-def triage_core(requests: DataFrame, profile: DataFrame, keep: int = KEEP,
-                carry: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct ``request_id`` with its matches and counts.
+def match_symptoms(requests: DataFrame, symptoms: DataFrame, keep: int = KEEP,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct ``request_id`` with the catalog symptoms it names.
 
     Columns: request_id, user_id, ts, outcome, matched (every matched
-    symptom, by id), kept (the kept ones, in keep order), symptom_summary,
-    remedy_count, doctor_count, can_book, plus ``carry`` columns of the
-    request.  ``profile`` is ``symptom_profile(...)``; ``extra`` names more
-    profile columns to carry inside each matched symptom.
+    symptom, by id), kept (the kept ones, in keep order), plus ``carry``
+    columns of the request.  A symptom is only its id and priority here, so
+    that is all the one shuffle of requests carries.
     """
     parsed = parse_symptoms(requests).withColumn("n_tokens", F.size("tokens"))
     rows = parsed.select("request_id", "user_id", "ts", "blank", "n_tokens", *carry,
                          F.explode_outer("tokens").alias("token"))
-    prof = broadcast_bounded(profile.select(
-        "lname", "symptom_id", "priority", "symptom_name", "title", "remedy_ids", "specialties",
-        *extra))
-    hits = rows.join(prof, rows["token"] == prof["lname"], "left")
-    symptom = F.struct("symptom_id", "priority", "symptom_name", "title", "remedy_ids",
-                       "specialties", *extra)
+    names = broadcast_catalog(symptoms.select(F.lower("symptom_name").alias("lname"), "symptom_id",
+                                              "priority"))
+    hits = rows.join(names, rows["token"] == names["lname"], "left")
     grouped = hits.groupBy("request_id").agg(
         F.first("user_id").alias("user_id"),
         F.first("ts").alias("ts"),
         F.max("blank").alias("blank"),
         F.max("n_tokens").alias("n_tokens"),
         *[F.first(c).alias(c) for c in carry],
-        F.array_sort(F.collect_set(F.when(F.col("symptom_id").isNotNull(), symptom)))
-        .alias("matched"),
+        F.array_sort(F.collect_set(F.when(F.col("symptom_id").isNotNull(),
+                                          F.struct("symptom_id", "priority")))).alias("matched"),
     )
+    return (grouped
+            .withColumn("outcome", F.when(F.col("blank"), "empty_input")
+                        .when(F.col("n_tokens") == 0, "no_tokens")
+                        .when(F.size("matched") == 0, "no_match").otherwise("ok"))
+            .withColumn("kept", top_symptoms(F.col("matched"), keep))
+            .drop("blank", "n_tokens"))
+
+
+def triage_core(requests: DataFrame, profile: DataFrame, keep: int = KEEP,
+                carry: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
+    """``match_symptoms`` with the catalog's facts on each kept symptom, and counts.
+
+    Columns: request_id, user_id, ts, outcome, kept (in keep order, with
+    their facts), symptom_summary, remedy_count, doctor_count, can_book, plus
+    ``carry`` columns of the request.  ``profile`` is
+    ``symptom_profile(...)``; ``extra`` names more of its columns to show in
+    each kept symptom.
+
+    Rows are already partitioned by request when the facts of the few kept
+    symptoms are looked up, and stay so, which makes regrouping them local.
+    """
+    facts = ["symptom_id", "priority", "symptom_name", "title", "remedy_ids", "specialties", *extra]
+    own = ["user_id", "ts", "outcome", *carry]
+    rows = (match_symptoms(requests, profile, keep, carry)
+            .select("request_id", *own, F.posexplode_outer("kept").alias("pos", "symptom"))
+            .withColumn("_id", F.col("symptom.symptom_id")).drop("symptom"))
+    known = rows.join(broadcast_catalog(profile.select(*facts)), F.col("_id") == F.col("symptom_id"), "left")
+    grouped = known.groupBy("request_id").agg(
+        *[F.first(c).alias(c) for c in own],
+        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct(
+            "pos", F.struct(*facts).alias("s"))))).alias("kept"))
     ok = F.col("outcome") == "ok"
     kept = F.col("kept")
     remedy_ids = F.array_distinct(F.flatten(F.transform(kept, lambda s: s["remedy_ids"])))
     specs = F.array_distinct(F.flatten(F.transform(kept, lambda s: s["specialties"])))
     doctors = F.aggregate(specs, F.lit(0).cast("bigint"), lambda acc, s: acc + s["n_doctors"])
     summary = F.array_join(F.transform(kept, lambda s: s["title"]), ", ")
-    return (grouped
-            .withColumn("outcome", F.when(F.col("blank"), "empty_input")
-                        .when(F.col("n_tokens") == 0, "no_tokens")
-                        .when(F.size("matched") == 0, "no_match").otherwise("ok"))
-            .withColumn("kept", top_symptoms(F.col("matched"), keep))
+    return (grouped.withColumn("kept", F.transform("kept", lambda k: k["s"]))
             .withColumns({
                 "symptom_summary": F.when(ok, summary),
                 "remedy_count": F.when(ok, F.size(remedy_ids)).otherwise(0).cast("bigint"),
                 "doctor_count": F.when(ok, doctors).otherwise(0).cast("bigint"),
             })
-            .withColumn("can_book", F.col("doctor_count") > 0)
-            .drop("blank", "n_tokens"))
+            .withColumn("can_book", F.col("doctor_count") > 0))
 
 
 TRIAGE_COLUMNS = ["request_id", "user_id", "outcome", "symptom_summary", "remedy_count",
@@ -183,11 +205,10 @@ def triage(requests: DataFrame, catalog: Catalog) -> DataFrame:
     return triage_core(requests, symptom_profile(catalog)).select(*TRIAGE_COLUMNS)
 
 
-def kept_symptoms(core: DataFrame) -> DataFrame:
-    """One row per (request, kept symptom) of successful requests, with ``pos``."""
+def kept_symptoms(core: DataFrame, *more: str) -> DataFrame:
+    """One row per (request, kept symptom) of successful requests, with ``pos``
+    and the request's columns named in ``more``."""
     return (core.where(F.col("outcome") == "ok")
-            .select("request_id", "user_id", "ts", "doctor_count",
-                    F.posexplode("kept").alias("pos0", "s"))
-            .select("request_id", "user_id", "ts", "doctor_count",
-                    (F.col("pos0") + 1).alias("pos"), F.col("s.symptom_id").alias("symptom_id"),
-                    F.col("s.symptom_name").alias("symptom_name")))
+            .select("request_id", "user_id", "ts", *more, F.posexplode("kept").alias("pos0", "s"))
+            .select("request_id", "user_id", "ts", *more, (F.col("pos0") + 1).alias("pos"),
+                    F.col("s.symptom_id").alias("symptom_id")))

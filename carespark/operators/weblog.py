@@ -67,14 +67,22 @@ def route_table(web: DataFrame, route: str) -> DataFrame:
 
 
 def write_route_tables(web: DataFrame, out: str) -> None:
-    """Writes ``out/<route>/`` per route and ``out/_quarantine/``, each
-    partitioned by request date; overwriting makes a rerun a no-op."""
-    routes = sorted(ROUTE_FIELDS)
-    for route in routes:
-        (route_table(web, route).write.mode("overwrite").partitionBy("request_date")
-         .parquet(f"{out}/{route}"))
-    (web.where(quarantined()).withColumn("request_date", F.to_date("ts"))
-     .write.mode("overwrite").partitionBy("request_date").parquet(f"{out}/_quarantine"))
+    """Writes ``out/<route>/`` per known route, ``out/_quarantine/`` and
+    ``out/_other/`` for posts of any other route, each partitioned by request
+    date; overwriting makes a rerun a no-op.
+
+    ``web`` is the log with its copies.  They collapse per route, after the
+    route filter has reached the scan, so each route shuffles only its own rows.
+    """
+    def write(df: DataFrame, folder: str) -> None:
+        (df.dropDuplicates(["request_id"]).write.mode("overwrite").partitionBy("request_date")
+         .parquet(f"{out}/{folder}"))
+
+    dated = web.withColumn("request_date", F.to_date("ts"))
+    for route in sorted(ROUTE_FIELDS):
+        write(route_table(web, route), route)
+    write(dated.where(quarantined()), "_quarantine")
+    write(dated.where(~F.coalesce(F.col("route").isin(*ROUTE_FIELDS), F.lit(False))), "_other")
 
 
 def actors(web: DataFrame) -> DataFrame:

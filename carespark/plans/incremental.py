@@ -1,9 +1,10 @@
 """Batch runs that resume from a stored high-water mark.
 
-Each run reads only requests above the mark, appends its results, and only
-then stores the new mark.  The mark a run starts from is the larger of the
-stored mark and the largest key already in the results, so a run that
-committed its rows but stopped before storing the mark is not repeated.
+Each run reads only requests above the mark, writes its results to a folder
+named by the mark it started from, and only then stores the new mark.  A run
+that stops anywhere before that is repeated from the same mark and replaces
+its own folder, whatever has arrived in the meantime.  Readers see the
+folders below the stored mark, so half-written ones never show.
 """
 
 from __future__ import annotations
@@ -16,59 +17,42 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 MARK = T.StructType([T.StructField("mark", T.LongType())])
+#: The mark that the first run starts from; keys are not negative.
+START = -1
 
 
-def _max_or_none(spark: SparkSession, path: str, col: str):
+def current_mark(spark: SparkSession, state: str) -> int:
+    """The largest key whose results are complete, ``START`` before the first run."""
     try:
-        return spark.read.parquet(path).select(F.max(col)).first()[0]
+        top = spark.read.schema(MARK).parquet(f"{state}/marks").select(F.max("mark")).first()[0]
     except AnalysisException:
-        return None
-
-
-def current_mark(spark: SparkSession, state: str, results_key: str | None = "request_id"
-                 ) -> int | None:
-    found = [_max_or_none(spark, f"{state}/marks", "mark")]
-    if results_key:
-        found.append(_max_or_none(spark, f"{state}/results", results_key))
-    marks = [m for m in found if m is not None]
-    return max(marks) if marks else None
+        return START
+    return START if top is None else top
 
 
 def run_increment(spark: SparkSession, source: DataFrame, state: str,
                   compute: Callable[[DataFrame], DataFrame], key: str = "request_id",
-                  results_key: str | None = "request_id",
                   partition_by: tuple[str, ...] = ()) -> int | None:
-    """One run: ``compute`` over the source rows above the mark, appended to
-    ``state/results``; returns the new mark (None when nothing was new).
-
-    ``results_key`` names the results column holding the source key, if
-    any; without one the stored mark alone says where to resume, and each
-    run's rows go to ``results/run=<mark>``.
-    """
-    mark = current_mark(spark, state, results_key)
-    todo = source if mark is None else source.where(F.col(key) > mark)
+    """One run: ``compute`` over the source rows above the mark, written to
+    ``state/results/run=<mark>``; returns the new mark (None when nothing was new)."""
+    mark = current_mark(spark, state)
+    todo = source.where(F.col(key) > mark)
     top = todo.select(F.max(key)).first()[0]
     if top is None:
         return None
-    rows = compute(todo.where(F.col(key) <= top))
-    if results_key:
-        writer = rows.write.mode("append")
-        target = f"{state}/results"
-    else:
-        # Without the key in the rows, each run owns the folder named by the
-        # mark it will store: a run repeated after stopping before its mark
-        # was stored covers the same range and replaces its own folder.
-        writer = rows.write.mode("overwrite")
-        target = f"{state}/results/run={int(top)}"
+    writer = compute(todo.where(F.col(key) <= top)).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    spark.createDataFrame([(int(top),)], MARK).write.mode("append").parquet(f"{state}/marks")
+    writer.parquet(f"{state}/results/run={mark}")
+    spark.createDataFrame([(int(top),)], MARK).coalesce(1).write.mode("append").parquet(f"{state}/marks")
     return int(top)
 
 
 def results(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(f"{state}/results")
-    except AnalysisException:
+    """The rows of all complete runs."""
+    mark = current_mark(spark, state)
+    if mark == START:
         return spark.createDataFrame([], schema)
+    with_run = T.StructType([*schema.fields, T.StructField("run", T.LongType())])
+    return (spark.read.schema(with_run).parquet(f"{state}/results")
+            .where(F.col("run") < mark).select(*schema.fieldNames()))

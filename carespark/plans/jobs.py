@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.operators import accounts, arrivals, chat, demand, disease, quality, records, weblog
+from carespark.operators import (
+    accounts, arrivals, chat, clinic, demand, disease, nearby, quality, records, weblog,
+)
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
 from carespark.plans import incremental
-from carespark.schemas import LOG_KEYS
+from carespark.schemas import HEALTH_HISTORY, LOG_KEYS
 from carespark.session import fresh_work_dir
 from carespark.streaming import streams
 from carespark.streaming.common import log_stream, read_sink
 from carespark.sources import sinks
-from carespark.sources.tables import load_log, load_table
+from carespark.sources.tables import load_log, load_table, table_path
 
 
 def catalog(spark: SparkSession, root: str) -> tri.Catalog:
@@ -36,6 +38,12 @@ def triage_core(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) ->
                            tri.symptom_profile(cat), carry=carry)
 
 
+def matched_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each symptom check with the symptoms it names; reads no other catalog table."""
+    return tri.match_symptoms(load_table(spark, root, "symptom_requests"),
+                              load_table(spark, root, "symptoms"))
+
+
 def triage(spark: SparkSession, root: str) -> DataFrame:
     return triage_core(spark, root).select(*tri.TRIAGE_COLUMNS)
 
@@ -65,7 +73,7 @@ def unmatched_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symptom_demand_daily(spark: SparkSession, root: str) -> DataFrame:
-    return demand.symptom_demand_daily(triage_core(spark, root))
+    return demand.symptom_demand_daily(matched_requests(spark, root), load_table(spark, root, "symptoms"))
 
 
 def specialty_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +87,7 @@ def unserved_symptoms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symptom_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return demand.symptom_cooccurrence(triage_core(spark, root))
+    return demand.symptom_cooccurrence(matched_requests(spark, root))
 
 
 def remedy_exposure(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +95,7 @@ def remedy_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recurring_symptoms(spark: SparkSession, root: str) -> DataFrame:
-    return demand.recurring_symptoms(triage_core(spark, root))
+    return demand.recurring_symptoms(matched_requests(spark, root))
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +103,7 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symptom_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return demand.symptom_trend_weekly(triage_core(spark, root))
+    return demand.symptom_trend_weekly(matched_requests(spark, root))
 
 
 def heavy_users(spark: SparkSession, root: str) -> DataFrame:
@@ -107,16 +115,16 @@ def approx_tokens_per_request_quantiles(spark: SparkSession, root: str) -> DataF
 
 
 def triage_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return demand.triage_volume_hourly(triage_core(spark, root),
+    return demand.triage_volume_hourly(matched_requests(spark, root),
                                        load_table(spark, root, "symptom_requests"))
 
 
 def approx_distinct_patients_per_symptom(spark: SparkSession, root: str) -> DataFrame:
-    return demand.approx_distinct_patients(triage_core(spark, root))
+    return demand.approx_distinct_patients(matched_requests(spark, root))
 
 
 def approx_top_symptoms(spark: SparkSession, root: str) -> DataFrame:
-    return demand.top_symptoms_monthly(triage_core(spark, root))
+    return demand.top_symptoms_monthly(matched_requests(spark, root))
 
 
 def top_doctors_per_specialty(spark: SparkSession, root: str) -> DataFrame:
@@ -281,11 +289,11 @@ def ingest_symptom_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _uploads(spark: SparkSession, root: str) -> DataFrame:
-    return web_posts(spark, root, "upload_record", columns=(*_POST, "file_content"))
+    return records.upload_facts(load_table(spark, root, "web_requests"))
 
 
 def _record_replay(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted records with bytes, delete outcomes, record requests)."""
+    """(accepted records, delete outcomes, record requests)."""
     accepted = records.ingest_records(_uploads(spark, root)).where(F.col("outcome") == "accepted")
     posts = web_posts(spark, root, *records.RECORD_ROUTES, columns=_POST)
     deletes = posts.where(F.col("route") == "delete_record").select(
@@ -371,8 +379,10 @@ def evaluate_disease_model(spark: SparkSession, root: str) -> DataFrame:
     return disease.evaluate(disease.holdout_predictions(_features(spark, root)))
 
 
-def predict_disease(spark: SparkSession, root: str) -> DataFrame:
-    model = disease.fit_disease_model(_features(spark, root))
+def predict_disease(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predictions with the model saved at ``model_path``, or one fitted now."""
+    model = (disease.load_model(model_path) if model_path
+             else disease.fit_disease_model(_features(spark, root)))
     return disease.predict_requests(model, web_posts(spark, root, "predict", columns=_POST),
                                     load_table(spark, root, "symptom_vocabulary"))
 
@@ -404,10 +414,13 @@ def find_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, root: str, symptoms=(1, 2), remedies=(1,),
-                   specialties=(1,)) -> DataFrame:
-    removed, _ = quality.cascade_delete(
+                   specialties=(1,), out: str | None = None) -> DataFrame:
+    """The removed rows; with ``out`` the six tables without them are written there."""
+    removed, kept = quality.cascade_delete(
         _tables(spark, root, ("symptoms", "remedies", "symptom_remedies", "specialties",
                               "symptom_specialties", "doctors")), symptoms, remedies, specialties)
+    if out:
+        quality.write_tables(kept, out)
     return removed
 
 
@@ -415,8 +428,50 @@ def profile_tables(spark: SparkSession, root: str) -> DataFrame:
     return quality.profile_tables(spark, root)
 
 
-def bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    return quality.load_summary(quality.bulk_load(_tables(spark, root, _CLINIC)))
+def bulk_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Old and new id of every row; with ``out`` the renumbered tables are written there."""
+    tables, ids = quality.bulk_load(_tables(spark, root, _CLINIC))
+    if out:
+        quality.write_tables(tables, out)
+    return ids
+
+
+def doctor_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return clinic.doctor_profiles(load_table(spark, root, "web_requests"), load_table(spark, root, "doctors"))
+
+
+def _clinic_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    posts = web_posts(spark, root, "patient_auth", "doctor_auth", "update_profile", "book_appointment",
+                      "update_status", columns=_POST)
+    return clinic.clinic_state(posts, *[load_table(spark, root, n) for n in ("patients", "doctors", "appointments")])
+
+
+def clinic_state(spark: SparkSession, root: str) -> DataFrame:
+    return clinic.state_rows(_clinic_state(spark, root))
+
+
+def unoffered_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return clinic.unoffered_decisions(web_posts(spark, root, "update_status", columns=_POST),
+                                      load_table(spark, root, "appointments"))
+
+
+def lost_chat_questions(spark: SparkSession, root: str) -> DataFrame:
+    return clinic.lost_chat_questions(_chats(spark, root))
+
+
+def chronic_symptom_trends(spark: SparkSession, root: str) -> DataFrame:
+    return clinic.chronic_symptom_trends(load_table(spark, root, "health_history"))
+
+
+def triage_booking_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return clinic.triage_booking_conversion(
+        triage_core(spark, root), web_posts(spark, root, "book_appointment", columns=_POST),
+        load_table(spark, root, "doctors"))
+
+
+def doctor_location_search(spark: SparkSession, root: str) -> DataFrame:
+    return nearby.doctor_location_search(load_table(spark, root, "location_searches"),
+                                         load_table(spark, root, "doctors"))
 
 
 def _stream_dir(spark: SparkSession, name: str, work: str | None) -> str:
@@ -465,7 +520,7 @@ def windowed_symptom_counts_stream(spark: SparkSession, root: str, work: str | N
                                    ) -> DataFrame:
     work = _stream_dir(spark, "windowed_symptom_counts_stream", work)
     src = log_stream(spark, root, "symptom_requests", glob, max_files)
-    _, result = streams.windowed_symptom_counts(src, catalog(spark, root), f"{work}/state",
+    _, result = streams.windowed_symptom_counts(src, load_table(spark, root, "symptoms"), f"{work}/state",
                                                 f"{work}/checkpoint")
     return result(spark)
 
@@ -482,48 +537,53 @@ def triage_incremental(spark: SparkSession, root: str, work: str | None = None)
 
 
 def append_triage_history(spark: SparkSession, root: str, state: str) -> int | None:
-    """Appends the history lines of requests not yet logged to
-    ``state/results``, partitioned by day; returns the new mark."""
+    """Appends the history lines of requests not yet logged to ``state``,
+    partitioned by day; returns the new mark.  ``triage_history`` reads them."""
     cat = catalog(spark, root)
     profile = tri.symptom_profile(cat)
     return incremental.run_increment(
         spark, load_table(spark, root, "symptom_requests"), state,
         lambda todo: demand.log_history_rows(tri.triage_core(todo, profile)),
-        results_key=None, partition_by=("date_recorded",))
+        partition_by=("date_recorded",))
+
+
+def triage_history(spark: SparkSession, state: str) -> DataFrame:
+    """The history lines that ``append_triage_history`` has written."""
+    return incremental.results(spark, state, HEALTH_HISTORY)
 
 
 def write_snapshots(spark: SparkSession, root: str, out: str) -> None:
-    """Writes the tables that the replayed requests change, each as a new
-    snapshot ``out/<table>.parquet``: patients and doctors after sign-ups,
-    doctors after profile edits and after enrichment, appointments after
-    bookings and after decisions, and the record store."""
-    _, patients = accounts.register_patients(
-        web_posts(spark, root, "patient_auth", columns=_POST), load_table(spark, root, "patients"))
-    sinks.write_snapshot(patients, f"{out}/patients.parquet", f"{root}/patients.parquet")
-    _, doctors = accounts.register_doctors(
-        web_posts(spark, root, "doctor_auth", columns=_POST), load_table(spark, root, "doctors"))
-    sinks.write_snapshot(doctors, f"{out}/doctors_registered.parquet")
-    edited = appts.update_doctor_profiles(web_posts(spark, root, "update_profile", columns=_POST),
-                                          load_table(spark, root, "doctors")).drop("last_edit")
-    sinks.write_snapshot(edited, f"{out}/doctors_edited.parquet")
-    enriched = appts.enrich_doctors(load_table(spark, root, "doctors"),
-                                    load_table(spark, root, "specialties"))
-    sinks.write_snapshot(enriched, f"{out}/doctors_enriched.parquet")
-    _, booked = appts.book_appointments(web_posts(spark, root, "book_appointment", columns=_POST),
-                                        load_table(spark, root, "appointments"))
-    sinks.write_snapshot(booked, f"{out}/appointments_booked.parquet")
-    decided, _ = appts.apply_status_updates(web_posts(spark, root, "update_status", columns=_POST),
-                                            load_table(spark, root, "appointments"))
-    sinks.write_snapshot(decided.drop("last_update"), f"{out}/appointments_decided.parquet")
+    """Writes the tables that the logged posts change, as one consistent state.
+
+    ``patients``, ``doctors`` and ``appointments`` are those after all
+    sign-ups, edits, bookings and decisions in request order; ``files`` and
+    ``user_records`` are the record store; ``status_outcomes`` tells what
+    became of each decision and ``doctors_enriched`` has generated profiles.
+    All but the last two can serve as the tables of a next run.
+    """
+    for name, table in _clinic_state(spark, root).items():
+        sinks.write_snapshot(table.drop("created_by", "changed_by"), table_path(out, name), table_path(root, name))
+    _, outcomes = appts.apply_status_updates(web_posts(spark, root, "update_status", columns=_POST),
+                                             load_table(spark, root, "appointments"))
+    sinks.write_snapshot(outcomes, table_path(out, "status_outcomes"))
+    enriched = appts.enrich_doctors(load_table(spark, root, "doctors"), load_table(spark, root, "specialties"))
+    sinks.write_snapshot(enriched, table_path(out, "doctors_enriched"))
     accepted, deletions, _ = _record_replay(spark, root)
-    records.write_record_store(accepted, deletions, out)
+    records.write_record_store(accepted, deletions, load_table(spark, root, "web_requests"), out)
+
+
+def append_bookings(spark: SparkSession, root: str, bookings: DataFrame, out: str) -> None:
+    """Writes the appointments table with the rows of ``booking_stream`` added."""
+    table = load_table(spark, root, "appointments")
+    new = bookings.select(*table.columns).join(table.select("appointment_id"), "appointment_id", "left_anti")
+    sinks.write_snapshot(table.unionByName(new.select(*table.columns)), out, table_path(root, "appointments"))
 
 
 def write_ingested_logs(spark: SparkSession, root: str, out: str) -> None:
     """Clean symptom checks by day, and one table per web route by day."""
     weblog.write_symptom_requests(weblog.clean_symptom_requests(_requests(spark, root)),
                                   f"{out}/symptom_requests")
-    weblog.write_route_tables(web_posts(spark, root), f"{out}/web")
+    weblog.write_route_tables(load_table(spark, root, "web_requests"), f"{out}/web")
 
 
 def write_chat_bodies(spark: SparkSession, root: str, out: str) -> None:

@@ -1,21 +1,17 @@
-"""Size-checked broadcasting."""
+"""Broadcasting catalog tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Catalog-derived sides stay far below this; anything larger is joined by
-# shuffling both sides instead.
-DEFAULT_MAX_ROWS = 200_000
 
+def broadcast_catalog(df: DataFrame) -> DataFrame:
+    """``broadcast(df)`` for a table with a few rows per catalog entry.
 
-def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; the planner then falls back to a shuffled
-    join (with adaptive skew handling) instead of shipping it to every task.
+    The catalog (symptoms, remedies, specialties, their links, the model's
+    vocabulary) holds hundreds to a few thousand rows and does not grow with
+    patients, doctors or requests, so its tables fit any task.  Use this for
+    nothing that grows.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df)

@@ -46,6 +46,8 @@ WEB_REQUESTS = _struct(("request_id", L), ("ts", T.TimestampNTZType()), ("route"
 DISEASE_CASES = _struct(("case_id", L), ("symptoms", T.ArrayType(S, True)), ("label", S))
 HEALTH_HISTORY = _struct(("user_id", L), ("symptom_name", S), ("remedy_suggested", S),
                          ("date_recorded", T.DateType()))
+LOCATION_SEARCHES = _struct(("search_id", L), ("user_id", L), ("latitude", D), ("longitude", D),
+                            ("radius_km", D), ("ts", T.TimestampNTZType()))
 USER_RECORDS = _struct(("record_id", L), ("user_id", L), ("file_name", S),
                        ("description", S), ("upload_date", T.TimestampNTZType()))
 FILES = _struct(("file_name", S), ("length", L), ("content", T.BinaryType()))
@@ -64,6 +66,7 @@ TABLES: dict[str, T.StructType] = {
     "web_requests": WEB_REQUESTS,
     "disease_cases": DISEASE_CASES,
     "health_history": HEALTH_HISTORY,
+    "location_searches": LOCATION_SEARCHES,
     "user_records": USER_RECORDS,
     "files": FILES,
 }

@@ -26,6 +26,11 @@ def build_session(master: str | None = None, app_name: str = "carespark",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Lineage cuts leave files in the shared folder; this removes each
+        # once no DataFrame needs it.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Replies of the hosted model may repeat a key; that is valid JSON.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     settings.update(conf or {})
     for key, value in settings.items():

@@ -31,9 +31,3 @@ def write_snapshot(df: DataFrame, out: str, source: str | None = None,
     writer.parquet(out)
 
 
-def append_rows(df: DataFrame, out: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Appends rows to an append-only table; the commit is all or nothing."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(out)

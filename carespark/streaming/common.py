@@ -17,14 +17,17 @@ def log_stream(spark: SparkSession, folder: str, name: str, glob: str | None = N
                max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files of log ``name`` in ``folder``.
 
-    By default the stream takes the table file ``<name>.parquet``; ``glob``
-    picks other files (for example every part file of a growing log).
+    By default the stream takes the table ``<name>.parquet``, a single file
+    or a folder of part files; ``glob`` picks files of ``folder`` instead.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(folder)
+    # Streams refuse the plain path of a single file, but not a pattern that
+    # matches it.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType,
@@ -65,8 +68,16 @@ def first_seen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
 def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
         until_done: bool = True) -> StreamingQuery:
     """Starts ``handle`` on every micro-batch; with ``until_done`` processes
-    what is available now and waits for it."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    what is available now and waits for it.  A batch is kept while it is
+    handled, so that its several actions read the source once."""
+    def handle_once(batch: DataFrame, epoch: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle_once).option("checkpointLocation", checkpoint)
     if until_done:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()

@@ -75,28 +75,22 @@ DECISION_SCHEMA = T.StructType([
 
 def appointment_state_stream(web: DataFrame, changes: str, checkpoint: str,
                              until_done: bool = True):
-    """Latest valid decision per appointment, kept in the stream's state.
+    """Latest valid decision per appointment, batch by batch.
 
-    A streaming aggregate keyed by appointment keeps the decision with the
-    largest ``request_id`` (so order of arrival, copies and restarts do not
-    matter); each batch upserts the appointments it changed into ``changes``.
+    Each batch writes the last decision it holds for each appointment to
+    ``changes``; readers take the one with the largest ``request_id`` over
+    all batches, so order of arrival, copies and restarts do not matter and
+    the stream keeps no state.
     """
     valid = appts.status_updates(web).where("valid")
-    latest = (valid.groupBy("appointment_id")
-              .agg(F.max_by(F.struct("request_id", "status"), "request_id").alias("w"))
-              .select("appointment_id", F.col("w.request_id").alias("last_update"),
-                      F.col("w.status").alias("status")))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, changes, epoch)
+        last = F.max_by(F.struct("request_id", "status"), "request_id").alias("w")
+        write_epoch(batch.groupBy("appointment_id").agg(last).select(
+            "appointment_id", F.col("w.request_id").alias("last_update"), F.col("w.status").alias("status")),
+            changes, epoch)
 
-    q = (latest.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", checkpoint))
-    if until_done:
-        started = q.trigger(availableNow=True).start()
-        started.awaitTermination()
-        return started
-    return q.start()
+    return run(valid, handle, checkpoint, until_done)
 
 
 def current_appointments(spark: SparkSession, appointments: DataFrame, changes: str) -> DataFrame:
@@ -149,7 +143,7 @@ WINDOW_SCHEMA = T.StructType([
 CLOCK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
 
 
-def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str, checkpoint: str,
+def windowed_symptom_counts(requests: DataFrame, symptoms: DataFrame, work: str, checkpoint: str,
                             lateness: timedelta = timedelta(hours=6), until_done: bool = True):
     """Hourly kept-symptom counts with a per-request lateness rule.
 
@@ -160,13 +154,15 @@ def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str
     request can reach (their end is at or before the carried stamp minus
     ``lateness``) are emitted to ``work/out``; the rest stay in ``work/open``.
     """
-    profile = tri.symptom_profile(catalog)
     out, open_, clock, seen = (f"{work}/{p}" for p in ("out", "open", "clock", "seen"))
     delay = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
 
-    def latest(spark, path, schema, epoch):
+    def latest(spark, path, schema, epoch=None):
+        if epoch is not None:  # every batch writes its folder, so the one before is known
+            return (spark.read.schema(schema).parquet(f"{path}/epoch={epoch - 1}") if epoch
+                    else spark.createDataFrame([], schema))
         with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-        df = read_sink(spark, path, with_epoch, epoch)
+        df = read_sink(spark, path, with_epoch)
         top = df.select(F.max("epoch")).first()[0]
         return df.where(F.col("epoch") == top).drop("epoch") if top is not None else df.drop("epoch")
 
@@ -179,7 +175,7 @@ def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str
         if prev is not None:
             prior = prior.withColumn("_prior", F.greatest("_prior", _wall_clock(prev)))
         on_time = prior.where(F.col("_prior").isNull() | (F.col("ts") >= F.col("_prior") - delay))
-        core = tri.triage_core(on_time.drop("_prior"), profile)
+        core = tri.match_symptoms(on_time.drop("_prior"), symptoms)
         counts = (tri.kept_symptoms(core)
                   .groupBy(floor_hour("ts").alias("window_start"), "symptom_id")
                   .agg(F.count(F.lit(1)).alias("requests")))
@@ -201,6 +197,6 @@ def windowed_symptom_counts(requests: DataFrame, catalog: tri.Catalog, work: str
 
     def result(spark: SparkSession) -> DataFrame:
         done = read_sink(spark, out, WINDOW_SCHEMA)
-        return done.unionByName(latest(spark, open_, WINDOW_SCHEMA, None))
+        return done.unionByName(latest(spark, open_, WINDOW_SCHEMA))
 
     return q, result

@@ -1,7 +1,7 @@
-"""Hand-worked cases on a five-symptom seed catalog and tiny request logs.
+"""Hand-worked cases on a small symptom catalog and tiny request logs.
 
-All rows here are made up for the tests: placeholder texts, emails and
-credentials.
+The catalog, people and posts are made up for these tests: placeholder texts,
+emails and credentials.
 """
 
 from __future__ import annotations
@@ -23,61 +23,51 @@ TS = dt.datetime(2025, 1, 2, 3, 4, 5)
 
 @pytest.fixture(scope="module")
 def seed(spark):
+    # Hiccups have no priority and no specialty, the back clinic has no
+    # doctor, and one remedy repeats under a second id.
     symptoms = spark.createDataFrame(
-        [(1, "headache", "d", "a1", 2), (2, "cough", "d", "a2", 1), (3, "acidity", "d", "a3", 1),
-         (4, "fever", "d", "a4", 3), (5, "joint pain", "d", "a5", 2)], schemas.SYMPTOMS)
-    remedy_rows = [(1, "Ginger Tea", "Home Remedy"), (2, "Stay Hydrated", "Dietary"),
-                   (3, "Paracetamol", "Tablet"), (4, "Honey and Lemon", "Home Remedy"),
-                   (5, "Avipattikar Churna", "Ayurvedic"), (6, "Cold Milk", "Dietary"),
-                   (7, "Tepid Sponge Bath", "Home Remedy"), (8, "Rest and Ice", "Home Remedy"),
-                   (9, "Naproxen", "Tablet"), (10, "Turmeric Milk", "Dietary")]
+        [(11, "itchy eyes", "", "rest", 2), (12, "hiccups", "", "wait", None), (13, "Back Ache", "", "move", 4),
+         (14, "night sweats", "", "air", 5), (15, "sore gums", "", "rinse", 4)], schemas.SYMPTOMS)
+    names = {21: ("Cool Compress", "Home Remedy"), 22: ("Oat Porridge", "Dietary"), 23: ("Warm Bath", "Home Remedy"),
+             24: ("Salt Rinse", "Home Remedy"), 25: ("Brahmi Oil", "Ayurvedic"), 26: ("Cetirizine", "Tablet"),
+             27: ("Warm Bath", "Home Remedy")}
     remedies = spark.createDataFrame(
-        [(i, n, t, f"use {i}", None if i == 2 else ("N/A" if i == 10 else "see a doctor"))
-         for i, n, t in remedy_rows], schemas.REMEDIES)
-    links = {1: [1, 2, 3], 2: [1, 4], 3: [5, 6], 4: [3, 7, 10], 5: [8, 9, 10]}
+        [(i, n, t, f"apply {n}", None if t == "Dietary" else "ask first") for i, (n, t) in names.items()],
+        schemas.REMEDIES)
     symptom_remedies = spark.createDataFrame(
-        [(k, s, r) for k, (s, r) in enumerate(((s, r) for s, rs in links.items() for r in rs), 1)],
+        [(1, 11, 21), (2, 11, 26), (3, 12, 22), (4, 13, 23), (5, 13, 25), (6, 14, 22), (7, 14, 27), (8, 15, 24)],
         schemas.SYMPTOM_REMEDIES)
     specialties = spark.createDataFrame(
-        [(1, "General Physician (GP)", ""), (2, "Otolaryngologist (ENT)", ""),
-         (3, "Gastroenterologist", ""), (4, "Dermatologist", ""), (5, "Orthopedic", "")],
+        [(31, "Eye Care", ""), (32, "Sleep Medicine", ""), (33, "Dentistry", ""), (34, "Back Clinic", "")],
         schemas.SPECIALTIES)
-    spec_links = {1: [1], 2: [1, 2], 3: [3], 4: [1], 5: [1, 5]}
     symptom_specialties = spark.createDataFrame(
-        [(k, s, p) for k, (s, p) in enumerate(((s, p) for s, ps in spec_links.items() for p in ps), 1)],
-        schemas.SYMPTOM_SPECIALTIES)
-    doc_rows = [(1, 1, 4.8, 12, "Online/10:00-14:00"), (2, 2, 4.5, 8, "Offline/16:00-20:00"),
-                (3, 3, 4.9, 18, "Online/11:00-13:00"), (4, 1, 4.2, 5, "Offline/17:00-21:00"),
-                (5, 2, 4.7, 10, "Online/15:00-17:00"), (6, 5, 4.6, 9, "Offline/09:00-14:00")]
+        [(1, 11, 31), (2, 13, 34), (3, 14, 32), (4, 14, 31), (5, 15, 33)], schemas.SYMPTOM_SPECIALTIES)
     doctors = spark.createDataFrame(
-        [(i, f"Dr. {i}", s, r, e, None, None, a, f"d{i}@example.test", f"c{i}", None, None)
-         for i, s, r, e, a in doc_rows], schemas.DOCTORS)
-    return tri.Catalog(symptoms, symptom_remedies, remedies, symptom_specialties, specialties,
-                       doctors)
+        [(i, f"Dr. {i}", s, r, e, None, None, "Available", f"d{i}@example.test", f"c{i}", None, None)
+         for i, s, r, e in ((41, 31, 3.9, 20), (42, 32, 4.4, None), (43, 31, 4.4, 7), (44, 33, None, 30),
+                            (45, 32, 4.4, 7))], schemas.DOCTORS)
+    return tri.Catalog(symptoms, symptom_remedies, remedies, symptom_specialties, specialties, doctors)
 
 
+# Name, text, outcome, kept symptoms, remedies, specialties, doctors, summary.
 CASES = [
-    ("G1", "fever", "ok", [4], [10, 7, 3], [1], [1, 4], "Fever"),
-    ("G2", " Cough , HEADACHE,,cough", "ok", [1, 2], [2, 1, 4, 3], [1, 2], [1, 5, 2, 4],
-     "Headache, Cough"),
-    ("G3", "fever, acidity, cough", "ok", [2, 3, 4], [5, 6, 10, 1, 4, 7, 3], [1, 2, 3],
-     [3, 1, 5, 2, 4], "Cough, Acidity, Fever"),
-    ("G4", "headache,cough,acidity,fever,joint pain", "ok", [4, 1, 5], [2, 10, 1, 8, 7, 9, 3],
-     [1, 5], [1, 6, 4], "Fever, Headache, Joint Pain"),
-    ("G5", "acidity, cough, fever, headache", "ok", [4, 1, 2], [2, 10, 1, 4, 7, 3], [1, 2],
-     [1, 5, 2, 4], "Fever, Headache, Cough"),
-    ("G6", "   ", "empty_input", None, None, None, None, None),
-    ("G7", " , ,", "no_tokens", None, None, None, None, None),
-    ("G8", "rash, joint-pain", "no_match", None, None, None, None, None),
+    ("one symptom", " Night Sweats ", "ok", [14], [22, 23], [31, 32], [43, 45, 42, 41], "Night Sweats"),
+    ("no doctor", "hiccups, BACK ACHE,hiccups", "ok", [12, 13], [25, 22, 23], [34], [], "Hiccups, Back Ache"),
+    ("most urgent three", "sore gums,itchy eyes,back ache,night sweats,hiccups", "ok", [14, 13, 15],
+     [25, 22, 24, 23], [31, 32, 33, 34], [43, 45, 42, 41, 44], "Night Sweats, Back Ache, Sore Gums"),
+    ("three by id", "sore gums ,\thiccups,itchy eyes,cold feet", "ok", [11, 12, 15], [22, 21, 24, 26], [31, 33],
+     [43, 41, 44], "Itchy Eyes, Hiccups, Sore Gums"),
+    ("blank", "\n ", "empty_input", None, None, None, None, None),
+    ("only commas", " , ,", "no_tokens", None, None, None, None, None),
+    ("unknown", "hic cups, back-ache", "no_match", None, None, None, None, None),
 ]
-REMEDY_IDS = {"Ginger Tea": 1, "Stay Hydrated": 2, "Paracetamol": 3, "Honey and Lemon": 4,
-              "Avipattikar Churna": 5, "Cold Milk": 6, "Tepid Sponge Bath": 7, "Rest and Ice": 8,
-              "Naproxen": 9, "Turmeric Milk": 10}
+REMEDY_IDS = {"Cool Compress": 21, "Oat Porridge": 22, "Warm Bath": 23, "Salt Rinse": 24, "Brahmi Oil": 25,
+              "Cetirizine": 26}
 
 
 @pytest.fixture(scope="module")
 def requests(spark):
-    # Two copies of G2 stand for a repeated delivery.
+    # Two copies of the second request stand for a repeated delivery.
     rows = [(k, 7, text, TS) for k, (_, text, *_r) in enumerate(CASES, 1)]
     rows.append((2, 7, CASES[1][1], TS))
     return spark.createDataFrame(rows, schemas.SYMPTOM_REQUESTS)
@@ -97,8 +87,8 @@ def test_bundle_golden(seed, requests):
     profile = cat_ops.bundle_profile(seed, tri.symptom_profile(seed))
     core = tri.triage_core(requests, profile, carry=("symptoms_input",), extra=cat_ops.BUNDLE_EXTRA)
     got = {r.request_id: r for r in cat_ops.triage_bundle(core, seed.doctors).collect()}
-    assert set(got) == {1, 2, 3, 4, 5}
-    for k, (name, text, _, kept, rems, specs, docs, _s) in enumerate(CASES[:5], 1):
+    assert set(got) == {1, 2, 3, 4}
+    for k, (name, text, _, kept, rems, specs, docs, _s) in enumerate(CASES[:4], 1):
         r = got[k]
         assert r.input_text == text.strip(), name
         assert [s.symptom_id for s in r.symptoms] == kept, name
@@ -111,8 +101,8 @@ def test_bundle_golden(seed, requests):
 def test_history_line(seed, requests):
     core = tri.triage_core(requests, tri.symptom_profile(seed))
     lines = {r.symptom_name: r.remedy_suggested for r in demand.log_history_rows(core).collect()}
-    assert lines["Fever"] == "Remedies: 3 | Doctors: 2"
-    assert len(lines) == 5
+    assert lines["Night Sweats"] == "Remedies: 2 | Doctors: 4"
+    assert len(lines) == 4
 
 
 def _web(spark, rows):
@@ -132,7 +122,7 @@ def test_upload_types_and_names(spark):
     web = _web(spark, [{"id": i, "route": "upload_record", "user": 7, "bytes": b"x",
                         "form": {"filename": n, "description": " "}}
                        for i, n in enumerate(names, 1)])
-    got = {r.request_id: r for r in records.ingest_records(web).collect()}
+    got = {r.request_id: r for r in records.ingest_records(records.upload_facts(web)).collect()}
     assert [got[i].outcome for i in range(1, 8)] == ["accepted"] * 3 + ["bad_type"] * 3 + ["accepted"]
     assert got[7].file_name == "user7_20250102_030405_my_scan.pdf"
     assert got[7].description == "my_scan.pdf"
@@ -146,7 +136,7 @@ def test_size_labels(spark):
 
 
 def test_sign_up_sequence(spark):
-    patients = spark.createDataFrame([(1, "Asha", "a@example.test", "k1")], schemas.PATIENTS)
+    patients = spark.createDataFrame([(1, "Ines", "a@example.test", "k1")], schemas.PATIENTS)
     email = "new@example.test"
     web = _web(spark, [
         {"id": 1, "route": "patient_auth", "form": {"email": email, "credential": "s"}},
@@ -171,10 +161,10 @@ def test_doctor_sign_up_needs_specialty(spark, seed):
 
 
 def test_decisions_last_valid_wins(spark):
-    appts = spark.createDataFrame([(1, 1, 1, "2025-11-15", "11:00", "Pending", None)],
+    appts = spark.createDataFrame([(5, 3, 9, "2026-02-03", "14:30", "Pending", None)],
                                   schemas.APPOINTMENTS)
     web = _web(spark, [{"id": i, "route": "update_status", "doctor": 1,
-                        "form": {"appointment_id": 1, "status": s}}
+                        "form": {"appointment_id": 5, "status": s}}
                        for i, s in enumerate(["Approved", "Rejected", "approved"], 1)])
     table, outcomes = appointments.apply_status_updates(web, appts)
     assert table.first().status == "Rejected" and table.first().last_update == 2
@@ -182,17 +172,17 @@ def test_decisions_last_valid_wins(spark):
 
 
 def test_bookings_repeat_and_schedule_sorts_text(spark):
-    appts = spark.createDataFrame([(1, 1, 1, "2025-11-15", "11:00", "Pending", None)],
+    appts = spark.createDataFrame([(5, 3, 9, "2026-02-03", "14:30", "Pending", None)],
                                   schemas.APPOINTMENTS)
-    web = _web(spark, [{"id": i, "route": "book_appointment", "user": 1,
-                        "form": {"doctor_id": " 1 ", "appointment_date": "2025-11-15",
+    web = _web(spark, [{"id": i, "route": "book_appointment", "user": 3,
+                        "form": {"doctor_id": " 9 ", "appointment_date": "2026-02-03",
                                  "appointment_time": "9:00"}} for i in (1, 2)])
     outcomes, table = appointments.book_appointments(web, appts)
     assert [r.outcome for r in outcomes.collect()] == ["booked", "booked"]
-    patients = spark.createDataFrame([(1, "Asha", None, "k")], schemas.PATIENTS)
-    doctors = spark.createDataFrame([(1, "Dr. 1", 1) + (None,) * 9], schemas.DOCTORS)
+    patients = spark.createDataFrame([(3, "Ines", None, "k")], schemas.PATIENTS)
+    doctors = spark.createDataFrame([(9, "Dr. 9", 1) + (None,) * 9], schemas.DOCTORS)
     sched = appointments.doctor_schedule(table, patients, doctors).orderBy("pos").collect()
-    assert [r.appointment_time for r in sched] == ["9:00", "9:00", "11:00"]
+    assert [r.appointment_time for r in sched] == ["9:00", "9:00", "14:30"]
     assert all(r.is_actionable for r in sched)
 
 
@@ -204,7 +194,7 @@ def test_deletes_only_by_owner_once(spark):
         {"id": 4, "route": "delete_record", "user": 7, "form": {"record_id": 1}},
         {"id": 5, "route": "delete_record", "user": 7, "form": {"record_id": 0}},
     ])
-    accepted = records.ingest_records(web.where("route = 'upload_record'")).where(
+    accepted = records.ingest_records(records.upload_facts(web)).where(
         "outcome = 'accepted'")
     deletes = web.where("route = 'delete_record'").select("request_id", "user_id",
                                                            F.col("form.record_id").alias("record_id"))
@@ -248,3 +238,50 @@ def test_stamps_ignore_the_session_time_zone(spark):
         assert dict(df.select(floor_hour("ts").alias("h")).dtypes)["h"] == "timestamp_ntz"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reply_bodies_are_judged_as_json(spark):
+    answer = '{"candidates":[{"content":{"parts":[{"text":"Rest."}]}}]}'
+    bodies = {1: answer, 2: answer + " trailing", 3: answer + "}", 4: '{"a":1,"a":2}', 5: " " + answer + "\n",
+              6: answer + "," + answer, 7: "", 8: "[]", 9: '"text"', 10: "1],[2", 11: answer.replace("Rest.", "a, b"),
+              12: '1,"c":2'}
+    web = _web(spark, [{"id": i, "route": "chat", "form": {"message": "sore gums"}, "status": 200, "body": b}
+                       for i, b in bodies.items()])
+    got = {r.request_id: r.error for r in chat.chat_replies(web).collect()}
+    assert {i for i, e in got.items() if e == "api_error"} == {2, 3, 6, 7, 10, 12}
+    assert {i for i, e in got.items() if e is None} == {1, 5, 11}
+
+
+def test_copies_that_differ_by_a_microsecond_conflict(spark):
+    from carespark.operators.arrivals import delivery_duplicates
+    rows = [(1, 7, "x", dt.datetime(2025, 1, 1, 0, 0, 0, 1)), (1, 7, "x", dt.datetime(2025, 1, 1, 0, 0, 0, 2)),
+            (2, 7, "x", TS), (2, 7, "x", TS)]
+    log = spark.createDataFrame(rows, schemas.SYMPTOM_REQUESTS)
+    got = delivery_duplicates({"symptom_requests": (log, "request_id")}).first()
+    assert (got.total_rows, got.repeated_rows, got.conflicting_ids) == (4, 2, 1)
+
+
+def test_lateness_ignores_clock_changes(spark):
+    from carespark.operators.arrivals import late_arrivals
+    rows = [(1, 7, "x", dt.datetime(2025, 3, 9, 5, 30)), (2, 7, "x", dt.datetime(2025, 3, 9, 2, 30))]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        late = late_arrivals(spark.createDataFrame(rows, schemas.SYMPTOM_REQUESTS))
+        assert [r.lateness_seconds for r in late.collect()] == [10_800]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hours_must_end_the_availability(spark):
+    doctors = spark.createDataFrame([(i, "n", 1, None, None, None, None, a) + (None,) * 4 for i, a in enumerate(
+        ["Online/09:00-10:30", "Online/09:00-10:30\n"])], schemas.DOCTORS)
+    got = {r.doctor_id: r.hours for r in appointments.doctor_availability(doctors).collect()}
+    assert got == {0: 1.5, 1: None}
+
+
+def test_deleting_nothing_keeps_negative_ids(spark, seed):
+    from carespark.operators.quality import cascade_delete
+    tables = {n: getattr(seed, n) for n in ("remedies", "symptom_remedies", "specialties", "symptom_specialties",
+                                            "doctors")}
+    tables["symptoms"] = seed.symptoms.union(spark.createDataFrame([(-1, "odd", "", "", 1)], schemas.SYMPTOMS))
+    assert cascade_delete(tables, (), (), ())[0].count() == 0

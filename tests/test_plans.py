@@ -59,3 +59,19 @@ def test_route_filter_reaches_the_scan(spark, small):
 def test_triage_has_one_shuffle_of_requests(spark, small):
     plan = _plan(jobs.triage(spark, small))
     assert plan.count("hashpartitioning(request_id") == 1
+
+
+@pytest.mark.parametrize("name, tables", [
+    ("symptom_demand_daily", {"symptom_requests", "symptoms"}), ("symptom_cooccurrence", {"symptom_requests", "symptoms"}),
+    ("symptom_trend_weekly", {"symptom_requests", "symptoms"}), ("recurring_symptoms", {"symptom_requests", "symptoms"})])
+def test_demand_reads_only_requests_and_symptoms(spark, small, name, tables):
+    found = getattr(jobs, name)(spark, small).inputFiles()
+    assert {f.rsplit("/", 1)[1].removesuffix(".parquet") for f in found} == tables
+
+
+def test_file_bytes_stay_at_the_scan(spark, small):
+    uploads = jobs._uploads(spark, small)
+    assert "file_content" not in uploads.columns
+    plan = _plan(uploads)
+    assert "file_content" not in plan[:plan.index("Exchange")]
+    assert "file_content" not in _plan(uploads.select("request_id", "form")).split("ReadSchema")[1]

@@ -28,10 +28,10 @@ def test_profile_tables(spark, medium):
 
 def test_bulk_load_renumbers_and_follows_references(spark, odd):
     tables = {n: jobs.load_table(spark, odd, n) for n in jobs._CLINIC}
-    new = quality.bulk_load(tables)
+    new, ids = quality.bulk_load(tables)
     for name, key in quality.BULK_KEYS.items():
-        ids = sorted(r[0] for r in new[name].select(key).collect())
-        assert ids == list(range(1, len(ids) + 1))
+        own = sorted(r[0] for r in new[name].select(key).collect())
+        assert own == list(range(1, len(own) + 1))
         assert new[name].count() == tables[name].count()
     old_pairs = {(r.sym, r.rec) for r in
                  tables["symptom_remedies"].join(tables["symptoms"], "symptom_id")
@@ -42,3 +42,13 @@ def test_bulk_load_renumbers_and_follows_references(spark, odd):
                  .join(new["remedies"], "rec_id")
                  .selectExpr("symptom_name sym", "rec_name rec").collect()}
     assert old_pairs == new_pairs
+    assert ids.count() == sum(t.count() for t in tables.values())
+    for child, col, parent, key in quality.REFERENCES:
+        missing = lambda t: t[child].where(f"{col} IS NOT NULL").join(
+            t[parent].withColumnRenamed(key, col), col, "left_anti").count()
+        assert missing(new) == missing(tables)
+        assert new[child].where(f"{col} IS NULL").count() == tables[child].where(f"{col} IS NULL").count()
+    again, same = quality.bulk_load(new)
+    assert same.where("old_id != new_id").count() == 0
+    for name in tables:
+        assert again[name].exceptAll(new[name]).count() == 0

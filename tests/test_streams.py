@@ -10,6 +10,7 @@ import os
 import tempfile
 import time
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -123,6 +124,55 @@ def test_windowed_counts_follow_the_lateness_rule(spark, data):
     assert_same_rows(spark_rows(got), _windows_by_rule(root))
 
 
+def test_streams_read_tables_kept_as_folders(spark, odd, tmp_path):
+    for name in ("symptom_requests", "web_requests"):
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        os.makedirs(tmp_path / f"{name}.parquet")
+        for k in range(3):
+            pq.write_table(table.slice(k * len(table) // 3, (k + 1) * len(table) // 3 - k * len(table) // 3),
+                           tmp_path / f"{name}.parquet" / f"part-{k}.parquet")
+    for name in ("symptoms", "symptom_remedies", "remedies", "symptom_specialties", "specialties", "doctors",
+                 "appointments"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    root = str(tmp_path)
+    for stream, batch in ((jobs.triage_stream, jobs.triage), (jobs.chat_stream, jobs.chat_replies),
+                          (jobs.appointment_state_stream, jobs.apply_status_updates)):
+        assert_same_rows(spark_rows(stream(spark, root)), spark_rows(batch(spark, odd)))
+    booked = jobs.book_appointments(spark, odd).where("outcome = 'booked'").count()
+    bookings = jobs.booking_stream(spark, root)
+    assert bookings.count() == booked > 0
+    assert_same_rows(spark_rows(jobs.windowed_symptom_counts_stream(spark, root)), _windows_by_rule(odd))
+    jobs.append_bookings(spark, odd, bookings, str(tmp_path / "new" / "appointments.parquet"))
+    assert (jobs.load_table(spark, str(tmp_path / "new"), "appointments").count()
+            == jobs.load_table(spark, odd, "appointments").count() + booked)
+
+
+def _stopped_run(monkeypatch, run):
+    """Runs up to the moment when the mark would be stored."""
+    def stop(*_a, **_k):
+        raise InterruptedError
+    with monkeypatch.context() as patch:
+        patch.setattr(type(run.args[0]), "createDataFrame", stop)
+        with pytest.raises(InterruptedError):
+            run()
+
+
+@pytest.mark.parametrize("lose_a_file", [False, True])
+def test_stopped_runs_are_repeated_whole(spark, odd, tmp_path, monkeypatch, lose_a_file):
+    src = jobs.load_table(spark, odd, "symptom_requests").select("request_id").distinct()
+    ids = sorted(r[0] for r in src.collect())
+    part = lambda n: src.where(f"request_id <= {ids[n]}").repartition(4)
+    state, schema = str(tmp_path), streams.KEY_ONLY
+    incremental.run_increment(spark, part(100), state, lambda todo: todo)
+    _stopped_run(monkeypatch, partial(incremental.run_increment, spark, part(200), state, lambda todo: todo))
+    if lose_a_file:
+        next((tmp_path / "results" / f"run={ids[100]}").glob("part-*")).write_bytes(b"")
+    assert incremental.results(spark, state, schema).count() == 101
+    # More requests have arrived before the repeat.
+    assert incremental.run_increment(spark, part(300), state, lambda todo: todo) == ids[300]
+    assert sorted(r[0] for r in incremental.results(spark, state, schema).collect()) == ids[:301]
+
+
 def test_incremental_runs_cover_the_table_once(spark, odd):
     state = tempfile.mkdtemp(prefix="incr-", dir="/tmp")
     src = jobs.load_table(spark, odd, "symptom_requests")
@@ -146,12 +196,4 @@ def test_history_is_appended_once(spark, odd):
     mark = jobs.append_triage_history(spark, odd, state)
     assert mark is not None
     assert jobs.append_triage_history(spark, odd, state) is None
-    # A run that stopped after writing its rows but before storing its mark
-    # is repeated over the same range and must not add the lines twice.
-    spark.read.parquet(f"{state}/marks").where(f"mark < {mark}").write.mode("overwrite") \
-        .parquet(f"{state}/marks_kept")
-    spark.read.parquet(f"{state}/marks_kept").write.mode("overwrite").parquet(f"{state}/marks")
-    assert jobs.append_triage_history(spark, odd, state) == mark
-    got = spark.read.parquet(f"{state}/results").select(
-        "user_id", "symptom_name", "remedy_suggested", "date_recorded")
-    assert_same_rows(spark_rows(got), spark_rows(jobs.log_triage_history(spark, odd)))
+    assert_same_rows(spark_rows(jobs.triage_history(spark, state)), spark_rows(jobs.log_triage_history(spark, odd)))

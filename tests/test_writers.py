@@ -16,16 +16,30 @@ from tests.conftest import assert_same_rows, spark_rows
 def test_snapshots_and_record_store(spark, odd):
     out = tempfile.mkdtemp(prefix="snap-", dir="/tmp")
     jobs.write_snapshots(spark, odd, out)
-    patients = spark.read.parquet(f"{out}/patients.parquet")
-    created = [r for r in jobs.register_patients(spark, odd).collect() if r.outcome == "created"]
-    assert patients.count() == load_table(spark, odd, "patients").count() + len(created)
-    files = spark.read.parquet(f"{out}/files")
-    rows = spark.read.parquet(f"{out}/user_records")
-    state = jobs.record_store_state(spark, odd)
-    assert rows.count() == state.count()
-    present = {r.file_name for r in state.where("file_exists").collect()}
-    assert {r.file_name for r in files.collect()} == present
-    assert all(r.length == len(r.content) for r in files.collect())
+    state = jobs.clinic_state(spark, odd)
+    for name, key, shown in (("patients", "user_id", "name"), ("doctors", "doctor_id", "name"),
+                             ("appointments", "appointment_id", "status")):
+        assert_same_rows(spark_rows(load_table(spark, out, name).select(key, shown)),
+                         spark_rows(state.where(f"table_name = '{name}'").select("row_id", shown)))
+    outcomes = spark.read.parquet(f"{out}/status_outcomes.parquet")
+    assert {r[0] for r in outcomes.select("outcome").distinct().collect()} <= {
+        "applied", "invalid_status", "unknown_appointment"}
+    files, rows = load_table(spark, out, "files"), load_table(spark, out, "user_records")
+    store = jobs.record_store_state(spark, odd)
+    assert rows.count() == store.count()
+    present = {r.file_name: r.length for r in store.where("file_exists").collect()}
+    assert {r.file_name: len(r.content) for r in files.collect()} == present
+
+
+def test_loads_and_deletions_write_their_tables(spark, odd):
+    out = tempfile.mkdtemp(prefix="load-", dir="/tmp")
+    ids = jobs.bulk_load(spark, odd, out=f"{out}/all")
+    removed = jobs.cascade_delete(spark, odd, out=f"{out}/less")
+    for name in ("symptoms", "doctors", "symptom_remedies"):
+        before = load_table(spark, odd, name).count()
+        assert load_table(spark, f"{out}/all", name).count() == ids.where(f"table_name = '{name}'").count() == before
+        assert load_table(spark, f"{out}/less", name).count() == before - removed.where(
+            f"table_name = '{name}'").count()
 
 
 def test_snapshot_refuses_its_source(spark, odd):
@@ -65,3 +79,5 @@ def test_saved_model_scores_like_the_fitted_one(spark, medium):
     a = spark_rows(disease.predict(fitted, feats).select("case_id", "predicted"))
     b = spark_rows(disease.predict(loaded, feats).select("case_id", "predicted"))
     assert_same_rows(a, b)
+    posts = jobs.predict_disease(spark, medium, model_path=out)
+    assert_same_rows(spark_rows(posts), spark_rows(jobs.predict_disease(spark, medium)))
