@@ -2,62 +2,94 @@
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.llm import wordhash
 from carespark.session import fresh_work_dir
 
 SEQUENCE = 4096
 #: Distinct words a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 2_000_000
-SPLIT = re.compile(r"([^\W\d_]+)([.,:;!?%$#&*|]*)")
+#: Characters tokenized at a time.
+PORTION = 4_000_000
+#: How byte-level tokenizers spell a space.
+SPACE = "\u0120"
+#: Marks that may follow a word and are tokens apart from it.
+MARKS = b".,:;!?%$#&*|"
 
 
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word tokenized once.
 
-    For tokenizers that drop white space and never join what it separates, or
-    letters and punctuation, into one token: a text's ids are then the ids of
-    its words in a row.
+    For byte-level tokenizers that lower-case, drop white space and never
+    join what it separates, or letters and punctuation, into one token: a
+    text's ids are then the ids of its words in a row.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-        self.model = Tokenizer.from_file(path)
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.whole = Tokenizer.from_file(path)
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        """Adds ``words``, each as its letters and the marks after them if that is all it has.
+
+        Letters go to the model directly, past the search for parts; those of
+        ASCII are already spelled as the model wants them.
+        """
         parts = {}
         for word in words:
-            text = word.decode("utf-8", "replace")
-            split = SPLIT.fullmatch(text)
-            parts[word] = [x for x in split.groups() if x] if split else [text]
-        fresh = list({part for found in parts.values() for part in found})
-        ids = {part: np.array(e.ids, "<u4").tobytes() for part, e in
-               zip(fresh, self.model.encode_batch_fast(fresh, add_special_tokens=False))}
-        self.known.update((word, b"".join(map(ids.__getitem__, found))) for word, found in parts.items())
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text; a null text is empty."""
-        for i in range(0, len(texts), 500):
-            split = [(t or "").encode("utf-8", "replace").split() for t in texts[i:i + 500]]
-            missing = {w for words in split for w in words if w not in self.known}
-            if missing:
-                self.learn(missing)
-                missing = {w for words in split for w in words if w not in self.known}
-                if missing:
-                    self.learn(missing)
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+            body = word.rstrip(MARKS)
+            if body.isalpha():
+                parts[word] = (body.lower(), word[len(body):])
+            else:
+                parts[word] = (body, word[len(body):]) if body.decode("utf-8", "replace").isalpha() else (word, b"")
+        fresh = {part for found in parts.values() for part in found} - self.known.keys()
+        spelled = [(x, x.decode()) for x in fresh if x.isalpha()]
+        letters = [x for x in fresh if not x.isascii() and x.decode("utf-8", "replace").isalpha()]
+        if letters:
+            normal = self.whole.normalizer.normalize_str(b" ".join(letters).decode()).split(" ")
+            letters, normal = zip(*[(x, y if y.isalpha() else "") for x, y in zip(letters, normal, strict=True)])
+            coded = self.bytes.pre_tokenize_str(" ".join(normal))[0][0].split(SPACE) if any(normal) else normal
+            spelled += [(x, y) for x, y in zip(letters, coded, strict=True) if y]
+        tokenize = self.whole.model.tokenize
+        self.known.update((x, array("I", [t.id for t in tokenize(y)]).tobytes()) for x, y in spelled)
+        others = list(fresh - self.known.keys())
+        rows = self.whole.encode_batch_fast([x.decode("utf-8", "replace") for x in others], add_special_tokens=False)
+        self.known.update((x, array("I", row.ids).tobytes()) for x, row in zip(others, rows))
+        self.known.update((word, self.known[body] + self.known[marks]) for word, (body, marks) in parts.items()
+                          if word != body)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin and the last end.
+
+        Null texts have none.  Words are grouped by hash first, so that only
+        distinct ones are looked up.
+        """
+        words = wordhash.split(pa.array(texts, pa.string()))
+        _, which, codes = np.unique(wordhash.word_hashes(words), return_index=True, return_inverse=True)
+        data = words.data.tobytes()
+        distinct = [data[i:j] for i, j in zip(words.starts[which].tolist(), words.ends[which].tolist())]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if missing := set(distinct) - self.known.keys():
+            self.learn(missing)
+        found = [self.known[x] for x in distinct]
+        sizes = np.array([len(x) // 4 for x in found], np.int64)
+        starts, counts = np.cumsum(sizes) - sizes, sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], counts)
+        return np.frombuffer(b"".join(found), "<u4")[places], ends[words.first]
 
 
 @lru_cache(maxsize=2)
@@ -65,6 +97,13 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def portions(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Consecutive rows with about ``PORTION`` characters of text, or one longer text."""
+    part = rows["text"].str.len().fillna(0).cumsum() // PORTION
+    for _, found in rows.groupby(part, sort=False):
+        yield found
+
+
 def tail_cuts(total: int, length: int) -> list[int]:
     """Ends of the sequences after the last full one.
 
@@ -96,14 +135,18 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = SEQUENC
     rows are packed each; no rows give no pieces.
     """
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, place, end = TaskContext.get().partitionId(), 0, np.uint32(end_id).astype("<u4").tobytes()
+        part, place, kind = TaskContext.get().partitionId(), 0, "<u2" if narrow else "<u4"
         for batch in batches:
-            ids = [x + end for x in _tokenizer(tokenizer).encode(batch["text"].tolist())]
-            sizes = np.array([len(x) // 4 for x in ids], "int64")
-            places = place + np.cumsum(sizes) - sizes
-            place += int(sizes.sum())
-            small = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in ids] if narrow else ids
-            yield pd.DataFrame({"id": batch["id"], "part": part, "place": places, "n": sizes, "ids": small})
+            for rows in portions(batch):
+                ids, ends = _tokenizer(tokenizer).encode(rows["text"].tolist())
+                sizes = np.diff(ends) + 1
+                ids = np.insert(ids, ends[1:], end_id).astype(kind)
+                ends = np.cumsum(sizes)
+                data, width = ids.tobytes(), ids.itemsize
+                yield pd.DataFrame({
+                    "id": rows["id"], "part": part, "place": place + ends - sizes, "n": sizes,
+                    "ids": [data[(e - n) * width:e * width] for e, n in zip(ends.tolist(), sizes.tolist())]})
+                place += len(ids)
 
     from tokenizers import Tokenizer
     narrow = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16
