@@ -53,8 +53,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text", _held_out("doc_id").alias("held_out"))
-    labels = _table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(docs.where("NOT held_out"), _table(spark, root, "labels"))
     return (docs.select("doc_id", "held_out", toxicity.toxicity_of(model, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm import recurrent, wordhash
+from carespark.plans.ordering import pin
 
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 32, 16
@@ -146,20 +147,25 @@ def fit_texts(texts: list[str], labels: list[int], rounds: int = ROUNDS, seed: i
     return ToxicityModel(recurrent.train(weights, batches(), _loss))
 
 
-def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                       per_label: int = LEARNED_DOCS, words: int = LEARNED_WORDS) -> ToxicityModel:
-    """Learns from at most ``per_label`` texts of each class, chosen by a hash of the text.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col: str = "text",
+                       label_col: str = "toxic", per_label: int = LEARNED_DOCS,
+                       words: int = LEARNED_WORDS) -> ToxicityModel:
+    """Learns from at most ``per_label`` texts of each class, chosen by a hash of ``key_col``.
 
     Only texts of at most ``words`` words teach: a label names a whole text,
-    and in a short one it says more about each window.  Rows without text or
-    with a label other than 0 and 1 are left out.
+    and in a short one it says more about each window.  Rows without text,
+    key or a label of 0 or 1 are left out.  Texts are chosen by their keys
+    alone, so only the chosen ones leave the place where they are stored.
     """
-    text = F.col(text_col)
-    rows = (labelled.where(F.col(label_col).isin(0, 1) & (F.char_length(text) <= 20 * words)
-                           & F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).between(1, words))
-            .select(F.col(label_col).cast("int").alias("label"), text.alias("text"), F.xxhash64(text).alias("mark"))
-            .withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy("mark", "text")))
-            .where(F.col("nth") <= per_label).orderBy("label", "nth").collect())
+    key, text = F.col(key_col).alias("key"), F.col(text_col)
+    short = docs.where((F.char_length(text) <= 20 * words)
+                       & F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).between(1, words)).select(key)
+    marked = pin(short.join(labels.select(key, F.col(label_col).cast("int").alias("label")), "key")
+                 .withColumn("mark", F.xxhash64("key")))
+    first, second = (marked.where(F.col("label") == k).orderBy("mark").limit(per_label) for k in (0, 1))
+    chosen = F.broadcast(first.union(second))  # two times per_label rows
+    rows = docs.select(key, text.alias("text")).join(chosen, "key").dropDuplicates(["key"]).collect()
+    rows.sort(key=lambda r: (r["label"], r["mark"]))
     return fit_texts([r["text"] for r in rows], [r["label"] for r in rows])
 
 
