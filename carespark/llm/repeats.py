@@ -125,12 +125,14 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = WIDTH,
     words; repeated rows are copies of each other.  Columns named like the
     two added ones are replaced.
 
-    ``groups`` is the number of document groups and, rounded up to a power of
-    two, of hash ranges; by default twice the session's shuffle partitions,
-    which should grow with the corpus.
+    ``groups`` is the number of document groups, by default twice the
+    session's shuffle partitions, which should grow with the corpus.  There
+    are an eighth as many hash ranges, rounded up to a power of two: each
+    pair of a group and a range exchanges one packet, so fewer ranges make
+    fewer and fuller packets.
     """
     parts = groups or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = _bits(parts)
+    bits = _bits(-(-parts // 8))
     others = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     plain = docs.select(F.col(f"`{text_col}`").alias("text"),
                         *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
