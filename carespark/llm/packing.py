@@ -18,9 +18,9 @@ from carespark.session import fresh_work_dir
 
 SEQUENCE = 4096
 #: Distinct words a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 #: Characters tokenized at a time.
-PORTION = 8_000_000
+PORTION = 2_000_000
 #: How byte-level tokenizers spell a space.
 SPACE = "\u0120"
 #: Marks that may follow a word and are tokens apart from it.
