@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carespark.llm import links, repeats, simhash, vectors
@@ -115,3 +116,19 @@ def test_close_vectors(spark):
     degree = Counter(x for p in pairs for x in p)
     assert got == {i: (degree[i], label[i], label[i] == i) for i, *_ in rows}
     assert vectors.near_vectors(df.limit(0)).count() == 0
+
+
+def test_lone_pairs_are_found_among_many_vectors(spark):
+    rng = np.random.default_rng(8)
+    one, turn, others = (rng.normal(size=(n, 64)) for n in (4000, 4000, 32_000))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(axis=1, keepdims=True) * one
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    rows = np.concatenate([one, 0.901 * one + np.sqrt(1 - 0.901 ** 2) * turn, others, others[:1].repeat(50, axis=0)])
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows.astype(np.float32))})
+    got = vectors.near_vectors(spark.createDataFrame(table)).toPandas().sort_values("vec_id")
+    links, group = got["n_links"].to_numpy(), got["component_id"].to_numpy()
+    found = group[4000:8000] == np.arange(4000)
+    assert found.mean() >= 0.997 and (links[:8000] == np.tile(found, 2)).all()
+    assert links[8000] == 50 and (links[8001:40_000] == 0).all()
+    assert (links[40_000:] == 50).all() and (group[40_000:] == 8000).all()
