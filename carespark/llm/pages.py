@@ -139,25 +139,64 @@ def container_scores(blocks: list[Block]) -> Counter[str]:
     return scores
 
 
+def _below(blocks: list[Block], path: str) -> list[Block]:
+    return [b for b in blocks if b.path == path or b.path.startswith(path + "/")]
+
+
+def whole_container(path: str, blocks: list[Block]) -> str:
+    """The path of the element around ``path`` that also holds the article's title, lead and further parts.
+
+    That is the outermost article element, or the main element if there is no
+    article or what else it holds is no list of links.  Without either it is
+    the nearest element within the body that holds more, with the same
+    condition.
+    """
+    around = [path]
+    while around[-1]:
+        around.append(around[-1].rpartition("/")[0])
+    tags = {x.rpartition("/")[2].partition(".")[0]: x for x in around}
+    if "article" in tags:
+        path, outer = tags["article"], tags.get("main", "")
+    elif "main" in tags:
+        return tags["main"]
+    else:
+        held = len(_below(blocks, path))
+        outer = next((x for x in around[1:] if len(_below(blocks, x)) > held), "")
+    if not path.startswith(outer + "/") or outer in ("", tags.get("body")):
+        return path
+    inner = set(_below(blocks, path))
+    links = sum(2 * b.linked > len(b.text) for b in _below(blocks, outer) if b not in inner)
+    return outer if links < 2 else path
+
+
+def best_container(blocks: list[Block], scores: Counter[str]) -> str:
+    """The whole container around the path with the best score."""
+    return whole_container(max(scores, key=scores.get, default=""), blocks)
+
+
 def main_text(html: str | None, agreed: str | None = None) -> str:
-    """The text below the ``agreed`` path, or below the page's own best one.
+    """The text of the whole container around the ``agreed`` path, or around the page's own best one.
 
-    The latter serves where the agreed path holds less than half as much.
+    The latter serves where it encloses the former, or where the former holds
+    less than half as much.
     """
     blocks = page_blocks(html or "")
     scores = container_scores(blocks)
-    best = max(scores, key=scores.get, default="")
-    if agreed and scores[agreed] >= scores[best] / 2:
+    best = best_container(blocks, scores)
+    if agreed in scores:
+        agreed = whole_container(agreed, blocks)
+    if agreed and not (best and agreed.startswith(best + "/")) and scores[agreed] >= scores[best] / 2:
         best = agreed
-    return "\n".join(b.text for b in blocks if b.path == best or b.path.startswith(best + "/"))
+    return "\n".join(b.text for b in _below(blocks, best))
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         votes: Counter[tuple[str, str]] = Counter()
         for host, html in zip(batch["host"], batch["html"]):
-            if scores := container_scores(page_blocks(html or "")):
-                votes[host, max(scores, key=scores.get)] += 1
+            blocks = page_blocks(html or "")
+            if scores := container_scores(blocks):
+                votes[host, best_container(blocks, scores)] += 1
         yield pd.DataFrame([(*k, n) for k, n in votes.items()], columns=["host", "path", "votes"])
 
 
@@ -170,8 +209,8 @@ def extract_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html"
                   text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each in ``text_col``; a column of that name is replaced.
 
-    Every page votes for the tag and class path of its best container, digits
-    generalised.  The path with most votes on a host, the first in order if
+    Every page votes for the tag and class path of its best container, widened
+    to hold the whole article, digits generalised.  The path with most votes on a host, the first in order if
     tied, is then used for all its pages.  Blocks are joined by line ends,
     white space within one is a single space, and character references are
     decoded.  Null, empty and textless pages give an empty text; pages

@@ -94,6 +94,27 @@ def test_articles_without_what_surrounds_them(body):
         "Tea & salt\nBoil the water.\nAdd salt slowly ."
 
 
+@pytest.mark.parametrize("page", [
+    "<article><header class='entry-header'><h1>Tea</h1><p>A lead.</p></header>"
+    "<div class='entry-content'>{}</div></article>",
+    "<main><h1>Tea</h1><p>A lead.</p><article>{}</article></main>",
+    "<div class='post'><div class='top'><h1>Tea</h1><p>A lead.</p></div><div class='entry-content'>{}</div></div>",
+    "<main><article><h1>Tea</h1><p>A lead.</p>{}</article><ul><li><a>Salt</a><li><a>Milk</a></ul></main>",
+])
+def test_long_articles_keep_title_and_lead(page):
+    body = "<p>Boil the water and wait.</p>" * 400
+    html = f"<html><body>{page.format(body)}<div><p>Made with care.</p></div></body></html>"
+    want = "\n".join(["Tea", "A lead.", *["Boil the water and wait."] * 400])
+    narrow = pages.page_blocks(html)[2].path
+    assert pages.main_text(html) == pages.main_text(html, narrow) == want
+
+
+def test_second_part_of_an_article_stays():
+    html = "<body><article><div class='part'><p>{}</p></div><div class='more'><p>{}</p></div></article></body>"
+    one, two = "Boil the water. " * 80, "Add the salt. " * 50
+    assert pages.main_text(html.format(one, two), "/body/article/div.part") == f"{one.strip()}\n{two.strip()}"
+
+
 def test_pages_of_a_host_follow_the_common_path(spark):
     article = '<div class="story"><p>{}</p></div><div class="teasers"><p>{}</p></div>'
     rows = [(i, f"https://News.example.org:80/{i}", article.format("A long story about a town. " * 9, "More soon"))
