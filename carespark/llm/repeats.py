@@ -43,17 +43,23 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _short(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The first 32 bits of ``hashes`` beyond the ``bits`` that number its range."""
+    return hashes >> np.uint64(32 - bits)
+
+
 def _ask(group: int, hashes: np.ndarray, places: np.ndarray, asking: np.ndarray,
          bits: int, short: bool) -> pa.Table:
     """Splits a group's hashes by range.
 
     Each distinct hash that is ``asking`` goes once, with one place; ``also``
     has the other occurrences, two at most in all.  ``short`` hashes keep 32
-    bits beyond the range's own, enough where false hits are checked later.
+    bits beyond the range's own, enough where false hits are checked later;
+    the one place then stands for all hashes that are equal when shortened.
     """
     cut = np.uint64(32 if short else 64 - bits)
     if short:
-        hashes = hashes >> np.uint64(32 - bits)
+        hashes = _short(hashes, bits)
     asked, first = np.unique(hashes[asking], return_index=True)
     ordered = np.sort(hashes)
     heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
@@ -103,11 +109,11 @@ class _Group:
         starts = np.flatnonzero(self.room >= self.block)
         return wordhash.windows(self.hashes, self.block)[starts], starts
 
-    def candidates(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Full windows whose whole block hashes like one of those at ``places``."""
+    def candidates(self, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Full windows whose whole block has the short hash of one of those at ``places``."""
         if not len(places):
             return np.empty(0, np.uint64), np.empty(0, np.int64)
-        rolling = wordhash.windows(self.hashes, self.block)
+        rolling = _short(wordhash.windows(self.hashes, self.block), bits)
         starts = np.flatnonzero(self.room >= self.width)
         inside = starts + (-self.place[starts]) % self.block
         starts = starts[np.isin(rolling[inside], rolling[places])]
@@ -146,7 +152,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = WIDTH,
 
     def extend(key: tuple, table: pa.Table, hits: pa.Table) -> pa.Table:
         group = _Group(table, width)
-        hashes, starts = group.candidates(_joined(hits["places"], "<u4"))
+        hashes, starts = group.candidates(_joined(hits["places"], "<u4"), bits)
         return _ask(key[0].as_py(), hashes, starts, np.ones(len(starts), bool), bits, False)
 
     def remove(key: tuple, table: pa.Table, hits: pa.Table) -> pa.Table:

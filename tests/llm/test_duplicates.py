@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carespark.llm import links, repeats, simhash, vectors
+from carespark.llm import links, repeats, simhash, vectors, wordhash
 
 DOCS = "doc_id bigint, text string, fingerprint string, n_words int"
 
@@ -101,6 +101,18 @@ def test_words_of_repeated_passages_go(spark, texts):
     assert empty.columns == ["doc_id", "text", "fingerprint", "n_words", "n_removed"] and empty.count() == 0
 
 
+def test_repeats_whose_short_hash_is_shared(spark):
+    words = [f"w{i}" for i in range(400_000)]
+    hashes = wordhash.windows(wordhash.word_hashes(wordhash.split(pa.array([" ".join(words)]))), 1)
+    short = hashes >> np.uint64(31)
+    order = np.argsort(short)
+    at = np.flatnonzero(np.diff(short[order]) == 0)[0]
+    first, second = words[order[at]], words[order[at + 1]]
+    df = spark.createDataFrame([(1, f"{first} a {second} b c {second} b d", "", 8)], DOCS)
+    row = repeats.remove_repeats(df, width=2, groups=1).first()
+    assert row.text.split() == [first, "a", "c", "d"] and row.n_removed == 4
+
+
 def test_close_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
