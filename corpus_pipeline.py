@@ -19,8 +19,15 @@ LEAST_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a letter or a prevailing language; fills in ``lang`` where it is null."""
-    found = docs.withColumn("_found", language.language_of(language.fit_language_model(docs), F.col("text")))
+    """Drops documents without a letter or a prevailing language; fills in ``lang`` where it is null.
+
+    Languages are learned from the documents that name theirs.  If none with
+    a letter does, all that have a letter stay, and their ``lang`` stays null.
+    """
+    model = language.fit_language_model(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language.language_of(model, F.col("text")))
     return (found.where((F.col("_found.label") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE))
             .withColumn("lang", F.coalesce("lang", "_found.label")).select(docs.columns))
 

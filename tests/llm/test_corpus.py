@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carespark.llm import mixing, packing, phrases, preferences
@@ -145,3 +146,15 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
     packed = corpus_pipeline.STAGES[-1][1](spark, left, "")
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert ids and ids <= set(range(300))
+
+
+def test_pipeline_keeps_documents_when_none_names_its_language(spark, docs):
+    import corpus_pipeline
+
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.keep_known_languages(spark, unnamed, "")
+    assert left.columns == docs.columns and left.where("lang IS NOT NULL").count() == 0
+    assert sorted(r.doc_id for r in left.collect()) == sorted([*range(300), 5])
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        left = stage(spark, left, "")
+    assert left.count() > 0
