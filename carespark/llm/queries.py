@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.llm import language, mixing, packing, pages, repeats, simhash, toxicity, vectors
+from carespark.llm import filters, language, mixing, packing, pages, phrasebook, repeats, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +76,13 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pack(_table(spark, root, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from every source, at each step of all their orders."""
+    return filters.filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrasebook.mine_phrases(_table(spark, root, "documents"))
