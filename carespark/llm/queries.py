@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.llm import filters, language, mixing, packing, pages, phrasebook, repeats, simhash, toxicity, vectors
+from carespark.llm import filters, language, mixing, packing, pages, phrasebook, repeats, secrets, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +86,14 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def language_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrasebook.mine_phrases(_table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets, found by patterns and by a model that learned from them."""
+    docs = _table(spark, root, "documents")
+    found = secrets.find_secrets(docs, secrets.fit_secret_model(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.MODEL)
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.span_list(known), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))

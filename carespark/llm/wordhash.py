@@ -26,13 +26,17 @@ class Words(NamedTuple):
     first: np.ndarray   # each text's first word, and the number of words
 
 
-def split(column: pa.Array) -> Words:
-    """The words of a string column; null texts have none."""
+def split(column: pa.Array, inside: np.ndarray | None = None) -> Words:
+    """The words of a string column; null texts have none.
+
+    ``inside`` says of every byte whether it is part of words, instead of all
+    but white space.
+    """
     column = pc.fill_null(column, "").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    blank = (data == 32) | ((data >= 9) & (data <= 13)) if inside is None else ~inside[data]
     begins, closes = ~blank, ~blank
     begins[1:] &= blank[:-1]
     closes[:-1] &= blank[1:]
@@ -43,6 +47,17 @@ def split(column: pa.Array) -> Words:
     return Words(data, offsets, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets))
 
 
+def number_words(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, as a binary column, and each word's place among them."""
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts] += 1
+    edges[words.ends] -= 1
+    packed = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
+    found = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [
+        None, pa.py_buffer(packed), pa.py_buffer(words.data[np.cumsum(edges[:-1], dtype=np.int8) > 0])]).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy().astype(np.int64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads every bit of ``values`` over all 64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
