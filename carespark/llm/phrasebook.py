@@ -34,8 +34,10 @@ TOP = 2000
 MARKS = 1 << 26
 #: Bits in one value of Spark's bitmap functions.
 BITMAP = 8 * 4096
-#: Parts of a long stripe, so that no task gets all that follows a common prefix.
-SLICES = 64
+#: Parts of the stripe of all words, and of those of common prefixes, so that no task gets all of one.
+ALL_SLICES, COMMON_SLICES = 4096, 64
+#: A prefix is common if it makes up more than one in so many words.
+COMMON = 1000
 #: What a byte is: part of a word, a blank between words, or the end of a piece.
 WORD, BLANK, STOP = 0, 1, 2
 
@@ -117,12 +119,13 @@ def _joined(text: Text, at: np.ndarray, size: int) -> pa.Array:
     return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def build_stripes(text: Text, size: int, marks: np.ndarray | None) -> pa.RecordBatch:
+def build_stripes(text: Text, size: int, marks: np.ndarray | None, common: np.ndarray | None) -> pa.RecordBatch:
     """The stripes of all prefixes of ``size`` words: language, prefix, slice, next words and their counts.
 
     A phrase can only be frequent if all of it but its last word is, and all
     but its first.  ``marks`` has the bits of those; bits may coincide, which
-    lets a rare phrase pass and changes no count.  The empty prefix also
+    lets a rare phrase pass and changes no count.  ``common`` has those of
+    the prefixes whose stripes are cut in slices.  The empty prefix also
     counts all words, under an empty next word.
     """
     starts = np.arange(len(text.ids))
@@ -138,36 +141,40 @@ def build_stripes(text: Text, size: int, marks: np.ndarray | None) -> pa.RecordB
     first = np.empty(len(counts), np.int64)
     first[entry[::-1]] = np.arange(len(starts))[::-1]
     at, group = starts[first], group[first]
-    part = (_hashes(text.words)[text.ids[at + size]] % np.uint64(SLICES)).astype(np.int64)
+    slices = np.full(len(at), ALL_SLICES, np.uint64)
+    if size:
+        slices = np.where(_marked(wordhash.windows(text.hashes, size)[at], common), np.uint64(COMMON_SLICES), np.uint64(1))
+    part = (_hashes(text.words)[text.ids[at + size]] % slices).astype(np.int64)
     order = np.lexsort((part, group))
     at, group, part, counts = at[order], group[order], part[order], counts[order]
     heads = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
     cuts = pa.array(np.append(heads, len(at)), pa.int32())
     stripes = [text.langs.take(pa.array(text.lang[at[heads]])), _joined(text, at[heads], size),
                pa.array(part[heads], pa.int32()),
-               pa.ListArray.from_arrays(cuts, text.words.take(pa.array(text.ids[at + size])).cast(pa.string())),
-               pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int64()))]
+               pc.binary_join(pa.ListArray.from_arrays(
+                   cuts, text.words.take(pa.array(text.ids[at + size])).cast(pa.string())), " "),
+               pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int32()))]
     if not size:
         totals = np.bincount(text.lang, minlength=len(text.langs))
         more = [text.langs, pa.array([""] * len(totals)), pa.array([0] * len(totals), pa.int32()),
-                pa.array([[""]] * len(totals), pa.list_(pa.string())), pa.array([[int(x)] for x in totals], pa.list_(pa.int64()))]
+                pa.array([""] * len(totals)), pa.array([[int(x)] for x in totals], pa.list_(pa.int32()))]
         stripes = [pa.concat_arrays([a, b]) for a, b in zip(stripes, more)]
     return pa.RecordBatch.from_arrays(stripes, ["lang", "prefix", "slice", "next", "counts"])
 
 
-def merged_stripes(docs: DataFrame, size: int, marks: np.ndarray | None) -> DataFrame:
+def merged_stripes(docs: DataFrame, size: int, *bits: np.ndarray) -> DataFrame:
     """The entries of all tasks' stripes added up: language, prefix, next word and ``a``, the phrase's count."""
-    shared = docs.sparkSession.sparkContext.broadcast(marks) if size else None  # MARKS bits
+    shared = docs.sparkSession.sparkContext.broadcast(bits or (None, None))  # twice MARKS bits
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch):
-                yield build_stripes(read_words(rows["text"], rows["lang"]), size, shared.value if size else None)
+                yield build_stripes(read_words(rows["text"], rows["lang"]), size, *shared.value)
 
-    stripes = docs.mapInArrow(build, "lang string, prefix string, slice int, next array<string>, counts array<bigint>")
+    stripes = docs.mapInArrow(build, "lang string, prefix string, slice int, next string, counts array<int>")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (stripes.repartition(parts, "lang", "prefix", "slice")
-            .select("lang", "prefix", "slice", F.explode(F.arrays_zip("next", "counts")).alias("e"))
+            .select("lang", "prefix", "slice", F.explode(F.arrays_zip(F.split("next", " ").alias("next"), "counts")).alias("e"))
             .groupBy("lang", "prefix", "slice", F.col("e.next").alias("next")).agg(F.sum("e.counts").alias("a")))
 
 
@@ -222,14 +229,14 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     count each, and a corpus without frequent phrases gives no rows.
 
     One pass over the texts is made for each phrase length.  Frequent phrases
-    are written to the shared folder after each, and reach the next pass as a
-    bitmap of fixed size.
+    are written to the shared folder after each, and reach the next pass as
+    bitmaps of fixed size.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang"))
-    folder, levels, marks = fresh_work_dir(spark, "phrases"), [], None
+    folder, levels, bits = fresh_work_dir(spark, "phrases"), [], []
     for size in range(longest):
-        found = merged_stripes(rows, size, marks).where(F.col("a") >= least)
+        found = merged_stripes(rows, size, *bits).where(F.col("a") >= least)
         if size:
             found = _extended(found, levels[-1])
         else:
@@ -241,8 +248,9 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         if not size:
             totals = levels[0].where("phrase = ''").select("lang", F.col("a").alias("n"))
             levels[0] = levels[0].where("phrase != ''")
+            many = (totals.agg(F.sum("n")).first()[0] or 0) // COMMON
         if size + 1 < longest:
-            marks = mark_phrases(levels[-1], size + 1)
+            bits = [mark_phrases(levels[-1].where(F.col("a") > a), size + 1) for a in (0, many)]
     phrases = reduce(DataFrame.unionByName, levels[1:])
     longer = reduce(DataFrame.unionByName, [
         x.select("lang", F.col(end).alias("phrase"), "a") for x in levels[2:] for end in ("prefix", "suffix")],

@@ -192,15 +192,19 @@ def fit_secret_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      chars: int = SAMPLE_CHARS) -> SecretModel | None:
     """Learns from ``sample`` texts in which a pattern matches and ``sample`` others, of at most ``chars`` characters.
 
-    Both are chosen by a hash of their id.  Without a match there is nothing
-    to learn, and no model.
+    Texts are counted first; those whose id has a hash below a share that
+    gives about twice as many are fetched, however large the corpus is.
+    Without a match there is nothing to learn, and no model.
     """
     short = docs.select(F.col(f"`{text_col}`").alias("text"), F.xxhash64(f"`{id_col}`").alias("h")).where(
         F.char_length("text") <= chars)
     hint = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{6}"
             r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    texts = {row.text: None for rows in (short.where(F.col("text").rlike(hint)), short)
-             for row in rows.orderBy("h").limit(sample).collect()}
+    hit = F.col("text").rlike(hint)
+    below = lambda count: F.col("h") <= int(min(1, 2 * sample / max(count, 1)) * (2 ** 64 - 1)) - 2 ** 63
+    hits, count = short.agg(F.count_if(hit), F.count(F.lit(1))).first()
+    texts = {row.text: None for rows in (short.where(below(hits) & hit), short.where(below(count)))
+             for row in sorted(rows.limit(4 * sample).collect(), key=lambda row: row.h)[:sample]}
     pick = random.Random(1)
     made = [variant for text in texts for variant in _variants(text, pick)]
     if not any(places for _, places in made):
