@@ -67,7 +67,7 @@ def ingest_records(uploads: DataFrame) -> DataFrame:
         floor_second("ts").alias("upload_date"),
         size_label("length").alias("size_label"),
         F.concat(F.lit("/uploads/"), file_name).alias("download_path"),
-        "length", "content_sha256")
+        "length", "content_sha256", "ts")
     others = v.where(F.col("outcome") != "accepted").select("request_id", "outcome")
     return accepted.unionByName(others, allowMissingColumns=True)
 

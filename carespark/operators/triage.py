@@ -205,6 +205,15 @@ def triage(requests: DataFrame, catalog: Catalog) -> DataFrame:
     return triage_core(requests, symptom_profile(catalog)).select(*TRIAGE_COLUMNS)
 
 
+def symptom_summaries(requests: DataFrame, symptoms: DataFrame) -> DataFrame:
+    """``triage_core`` as far as the symptoms alone tell: outcome and summary, no remedies or doctors."""
+    profile = symptoms.select(
+        "symptom_id", F.lower("symptom_name").alias("lname"), "symptom_name", title_case("symptom_name").alias("title"),
+        "priority", F.array().cast("array<bigint>").alias("remedy_ids"),
+        F.array().cast("array<struct<specialty_id:bigint,n_doctors:bigint>>").alias("specialties"))
+    return triage_core(requests, profile).select("request_id", "user_id", "ts", "outcome", "symptom_summary")
+
+
 def kept_symptoms(core: DataFrame, *more: str) -> DataFrame:
     """One row per (request, kept symptom) of successful requests, with ``pos``
     and the request's columns named in ``more``."""

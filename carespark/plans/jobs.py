@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.operators import (
-    accounts, arrivals, chat, clinic, demand, disease, nearby, quality, records, weblog,
+    accounts, arrivals, chat, clinic, demand, disease, nearby, quality, records, timeline, weblog,
 )
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
@@ -20,9 +20,9 @@ from carespark.operators import triage as tri
 from carespark.plans import incremental
 from carespark.schemas import HEALTH_HISTORY, LOG_KEYS
 from carespark.session import fresh_work_dir
-from carespark.streaming import streams
+from carespark.streaming import recordstore, streams
 from carespark.streaming.common import log_stream, read_sink
-from carespark.sources import sinks
+from carespark.sources import exports, folders, sinks
 from carespark.sources.tables import load_log, load_table, table_path
 
 
@@ -174,14 +174,21 @@ def doctor_directory(spark: SparkSession, root: str) -> DataFrame:
     return appts.doctor_directory(load_table(spark, root, "doctors"))
 
 
-def doctor_schedule(spark: SparkSession, root: str) -> DataFrame:
-    return appts.doctor_schedule(load_table(spark, root, "appointments"),
+def _only(df: DataFrame, key: str, ids: list[int] | None) -> DataFrame:
+    """The rows of the asked ids; the filter reaches the scan, which skips what a sorted table keeps elsewhere."""
+    return df if ids is None else df.where(F.col(key).isin(ids))
+
+
+def doctor_schedule(spark: SparkSession, root: str, doctor_ids: list[int] | None = None) -> DataFrame:
+    """Every doctor's panel, or that of ``doctor_ids``."""
+    return appts.doctor_schedule(_only(load_table(spark, root, "appointments"), "doctor_id", doctor_ids),
                                  load_table(spark, root, "patients"),
                                  load_table(spark, root, "doctors"))
 
 
-def patient_appointments(spark: SparkSession, root: str) -> DataFrame:
-    return appts.patient_appointments(load_table(spark, root, "appointments"),
+def patient_appointments(spark: SparkSession, root: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Every patient's appointments, or those of ``user_ids``."""
+    return appts.patient_appointments(_only(load_table(spark, root, "appointments"), "user_id", user_ids),
                                       load_table(spark, root, "doctors"))
 
 
@@ -326,10 +333,66 @@ def foreign_record_attempts(spark: SparkSession, root: str) -> DataFrame:
     return records.foreign_record_attempts(posts, accepted, deletions)
 
 
-def list_records(spark: SparkSession, root: str) -> DataFrame:
+def list_records(spark: SparkSession, root: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Every patient's record listing, or that of ``user_ids``."""
+    accepted, deletions, _ = _record_replay(spark, root)
+    return records.list_records(_only(load_table(spark, root, "patients"), "user_id", user_ids),
+                                _only(records.store_state(accepted, deletions), "user_id", user_ids))
+
+
+def patient_timeline(spark: SparkSession, root: str, user_ids: list[int] | None = None) -> DataFrame:
+    """All events of every patient, or of ``user_ids``."""
     accepted, deletions, _ = _record_replay(spark, root)
-    return records.list_records(load_table(spark, root, "patients"),
-                                records.store_state(accepted, deletions))
+    checks = tri.symptom_summaries(_only(load_table(spark, root, "symptom_requests"), "user_id", user_ids),
+                                   load_table(spark, root, "symptoms"))
+    return timeline.patient_timeline(
+        checks, web_posts(spark, root, "book_appointment", "update_status", columns=_POST), accepted, deletions,
+        load_table(spark, root, "appointments"), load_table(spark, root, "doctors"), user_ids)
+
+
+def write_patient_timeline(spark: SparkSession, root: str, out: str) -> None:
+    """Stores the timeline so that ``stored_timeline`` reads little more than the asked patients' events."""
+    sinks.write_sorted(patient_timeline(spark, root), out, "user_id", "ts", "request_id")
+
+
+def stored_timeline(spark: SparkSession, path: str, user_ids: list[int] | None = None) -> DataFrame:
+    """The events of ``user_ids``, by default of all patients, from a stored timeline."""
+    return _only(spark.read.parquet(path), "user_id", user_ids)
+
+
+def write_lookup_tables(spark: SparkSession, root: str, out: str) -> None:
+    """Stores the tables behind schedules twice: appointments by doctor, and by patient.
+
+    ``doctor_schedule`` on ``out/by_doctor`` and ``patient_appointments`` on
+    ``out/by_patient`` then read only the part of them that holds the asked ids.
+    """
+    table = {n: load_table(spark, root, n) for n in ("appointments", "patients", "doctors")}
+    for folder, key in (("by_doctor", "doctor_id"), ("by_patient", "user_id")):
+        sinks.write_sorted(table["appointments"], table_path(f"{out}/{folder}", "appointments"), key, "appointment_id")
+        for name, own in (("patients", "user_id"), ("doctors", "doctor_id")):
+            sinks.write_sorted(table[name], table_path(f"{out}/{folder}", name), own)
+
+
+def scan_upload_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files in the upload ``folder``, each with the records of the store that name it."""
+    return folders.leftover_files(folders.scan_files(spark, folder), record_store_state(spark, root))
+
+
+#: The text column that an import reports of each table.
+MAIN_TEXTS = {"symptoms": "symptom_name", "doctors": "biography", "patients": "name", "appointments": "reason",
+              "symptom_vocabulary": "symptom"}
+
+
+def import_csv_export(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Loads the CSV exports below ``source``, writes them as tables to ``out`` and lists the rows."""
+    columns = {}
+    for name in MAIN_TEXTS:
+        path = f"{source}/{name}"
+        columns[name] = exports.read_export(spark, path).columns
+        loaded = (exports.load_vocabulary(spark, path) if name == "symptom_vocabulary"
+                  else exports.load_export(spark, path, name))
+        sinks.write_snapshot(loaded, table_path(out, name), path)
+    return exports.import_report({name: load_table(spark, out, name) for name in MAIN_TEXTS}, columns, MAIN_TEXTS)
 
 
 def storage_by_user(spark: SparkSession, root: str) -> DataFrame:
@@ -525,6 +588,16 @@ def windowed_symptom_counts_stream(spark: SparkSession, root: str, work: str | N
     return result(spark)
 
 
+def record_store_stream(spark: SparkSession, root: str, work: str | None = None, glob: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Runs the record-store stream over what has arrived and lists the stored contents."""
+    work = _stream_dir(spark, "record_store_stream", work)
+    source = log_stream(spark, root, "web_requests", glob, max_files)
+    log = spark.read.schema(source.schema).parquet(f"{root}/{glob}" if glob else table_path(root, "web_requests"))
+    recordstore.record_store_stream(source, log, work, f"{work}/checkpoint")
+    return recordstore.stored_contents(spark, work).drop("content")
+
+
 def triage_incremental(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """One incremental run over the table (a rerun would take nothing new)."""
     work = _stream_dir(spark, "triage_incremental", work)

@@ -71,6 +71,9 @@ TABLES: dict[str, T.StructType] = {
     "files": FILES,
 }
 
+# Values of columns that a source leaves out; a NULL in a column that is there stays NULL.
+DEFAULTS: dict[str, dict[str, object]] = {"symptoms": {"priority": 1}, "appointments": {"status": "Pending"}}
+
 # Keys of the append-only logs: rows that share one of these are repeated
 # deliveries of the same request.
 LOG_KEYS = {"symptom_requests": "request_id", "web_requests": "request_id",

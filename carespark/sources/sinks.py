@@ -31,3 +31,11 @@ def write_snapshot(df: DataFrame, out: str, source: str | None = None,
     writer.parquet(out)
 
 
+def write_sorted(df: DataFrame, out: str, *keys: str) -> None:
+    """Writes ``df`` in the order of ``keys``, so that reading a few of them skips the rest.
+
+    Every file and every page in it covers a narrow range of keys, which
+    Parquet notes beside it; ``keys`` should end in a column that tells the
+    rows of a busy key apart, so that they can spread over several files.
+    """
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(out)
