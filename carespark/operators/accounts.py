@@ -27,14 +27,14 @@ def sign_in_attempts(web: DataFrame, route: str) -> DataFrame:
 
 
 def replay_sign_ups(attempts: DataFrame, accounts: DataFrame, id_col: str,
-                    blocked: Column | None = None, make_name: Column | None = None
-                    ) -> DataFrame:
+                    blocked: Column | None = None, make_name: Column | None = None,
+                    above: int = 0) -> DataFrame:
     """Outcome per attempt, as if applied one by one in ``request_id`` order.
 
     Rules in order: ``matched`` when an account has this exact email and
     credential; ``rejected`` when the name is empty; ``constraint_violation``
     when ``blocked`` holds; ``duplicate_email`` when the email is taken;
-    else ``created`` with the next id above the largest existing one.
+    else ``created`` with the next id above the largest existing one and ``above``.
     Returns request_id, outcome, the account id and name, and for created
     rows the email and credential of the new account.
     """
@@ -53,7 +53,7 @@ def replay_sign_ups(attempts: DataFrame, accounts: DataFrame, id_col: str,
     creators = (a.join(taken, "email", "left_anti").where(may_create)
                 .groupBy("email").agg(F.min_by(F.struct("request_id", "credential", "_new_name"),
                                                "request_id").alias("_cr")))
-    top = accounts.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
+    top = accounts.select(F.greatest(F.max(id_col), F.lit(above))).scalar()
     numbered = positions(creators.select("email", F.col("_cr.request_id").alias("_cr_req")),
                          [F.col("_cr_req").asc()])
     creators = creators.join(numbered.select("email", (top + F.col("pos")).alias("_new_id")),
@@ -83,10 +83,10 @@ def replay_sign_ups(attempts: DataFrame, accounts: DataFrame, id_col: str,
         "specialty_id")
 
 
-def register_patients(web: DataFrame, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+def register_patients(web: DataFrame, patients: DataFrame, above: int = 0) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, new_patients)``; new patients get title-cased names."""
     r = replay_sign_ups(sign_in_attempts(web, "patient_auth"), patients, "user_id",
-                        make_name=title_case("name"))
+                        make_name=title_case("name"), above=above)
     created = r.where(F.col("outcome") == "created").select(
         "user_id", "name", F.col("new_email").alias("email"),
         F.col("new_credential").alias("credential"))
@@ -94,11 +94,11 @@ def register_patients(web: DataFrame, patients: DataFrame) -> tuple[DataFrame, D
             patients.unionByName(created))
 
 
-def register_doctors(web: DataFrame, doctors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def register_doctors(web: DataFrame, doctors: DataFrame, above: int = 0) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, new_doctors)``; a sign-up without a specialty id cannot
     create a doctor, and new doctors start unrated and available."""
     r = replay_sign_ups(sign_in_attempts(web, "doctor_auth"), doctors, "doctor_id",
-                        blocked=F.col("specialty_id").isNull())
+                        blocked=F.col("specialty_id").isNull(), above=above)
     created = r.where(F.col("outcome") == "created").select(
         "doctor_id", "name", "specialty_id", F.lit(0.0).alias("rating"),
         F.lit(0).cast("bigint").alias("experience"), F.lit("Available").alias("availability"),

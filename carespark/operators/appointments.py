@@ -171,11 +171,11 @@ def booking_requests(web: DataFrame) -> DataFrame:
         F.coalesce(strip(f["reason"]), F.lit("")).alias("reason"))
 
 
-def book_appointments(web: DataFrame, appointments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def book_appointments(web: DataFrame, appointments: DataFrame, above: int = 0) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, new_appointments)``: booked posts get the next ids in
-    ``request_id`` order above the largest existing id, as ``Pending``."""
+    ``request_id`` order above the largest existing id and ``above``, as ``Pending``."""
     req = booking_requests(web)
-    top = appointments.select(F.coalesce(F.max("appointment_id"), F.lit(0))).scalar()
+    top = appointments.select(F.greatest(F.max("appointment_id"), F.lit(above))).scalar()
     booked = positions(req.where(F.col("outcome") == "booked"), [F.col("request_id").asc()])
     booked = booked.withColumns({"appointment_id": top + F.col("pos"),
                                  "status": F.lit("Pending")})

@@ -17,7 +17,7 @@ from carespark.operators import (
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
-from carespark.plans import incremental
+from carespark.plans import incremental, snapshots
 from carespark.schemas import HEALTH_HISTORY, LOG_KEYS
 from carespark.session import fresh_work_dir
 from carespark.streaming import recordstore, streams
@@ -503,10 +503,11 @@ def doctor_profiles(spark: SparkSession, root: str) -> DataFrame:
     return clinic.doctor_profiles(load_table(spark, root, "web_requests"), load_table(spark, root, "doctors"))
 
 
-def _clinic_state(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _clinic_state(spark: SparkSession, root: str, highest: dict[str, int] | None = None) -> dict[str, DataFrame]:
     posts = web_posts(spark, root, "patient_auth", "doctor_auth", "update_profile", "book_appointment",
                       "update_status", columns=_POST)
-    return clinic.clinic_state(posts, *[load_table(spark, root, n) for n in ("patients", "doctors", "appointments")])
+    return clinic.clinic_state(posts, *[load_table(spark, root, n) for n in ("patients", "doctors", "appointments")],
+                               highest)
 
 
 def clinic_state(spark: SparkSession, root: str) -> DataFrame:
@@ -625,16 +626,26 @@ def triage_history(spark: SparkSession, state: str) -> DataFrame:
     return incremental.results(spark, state, HEALTH_HISTORY)
 
 
-def write_snapshots(spark: SparkSession, root: str, out: str) -> None:
-    """Writes the tables that the logged posts change, as one consistent state.
+def write_snapshots(spark: SparkSession, root: str, out: str) -> str:
+    """Writes the tables that the logged posts change, as one consistent state, and returns its folder.
 
     ``patients``, ``doctors`` and ``appointments`` are those after all
     sign-ups, edits, bookings and decisions in request order; ``files`` and
     ``user_records`` are the record store; ``status_outcomes`` tells what
     became of each decision and ``doctors_enriched`` has generated profiles.
     All but the last two can serve as the tables of a next run.
+
+    Each run writes a folder of its own below ``out``, which
+    ``snapshots.latest`` finds once all tables are complete.  Ids that an
+    earlier snapshot held are not given out again, even if their rows are gone.
     """
-    for name, table in _clinic_state(spark, root).items():
+    return snapshots.publish(
+        spark, out, {"patients": "user_id", "doctors": "doctor_id", "appointments": "appointment_id"},
+        lambda folder, highest: _write_state(spark, root, folder, highest), lambda folder, name: load_table(spark, folder, name))
+
+
+def _write_state(spark: SparkSession, root: str, out: str, highest: dict[str, int]) -> None:
+    for name, table in _clinic_state(spark, root, highest).items():
         sinks.write_snapshot(table.drop("created_by", "changed_by"), table_path(out, name), table_path(root, name))
     _, outcomes = appts.apply_status_updates(web_posts(spark, root, "update_status", columns=_POST),
                                              load_table(spark, root, "appointments"))

@@ -51,6 +51,16 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
+def kept_number(value: DataFrame, path: str) -> int:
+    """The number stored at ``path``; the first call computes ``value`` and stores it."""
+    schema = T.StructType([T.StructField("number", T.LongType())])
+    found = read_sink(value.sparkSession, path, schema).first()
+    if not found:
+        value.toDF("number").coalesce(1).write.mode("overwrite").parquet(path)
+        found = value.sparkSession.read.schema(schema).parquet(path).first()
+    return found.number
+
+
 def first_seen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
     """Batch rows whose key no earlier batch committed, one row per key.
 

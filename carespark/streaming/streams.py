@@ -14,7 +14,7 @@ from carespark.operators import chat as chat_ops
 from carespark.operators import triage as tri
 from carespark.operators.arrivals import max_before
 from carespark.plans.ordering import pin
-from carespark.streaming.common import first_seen, read_sink, run, write_epoch
+from carespark.streaming.common import first_seen, kept_number, read_sink, run, write_epoch
 
 TRIAGE_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -49,11 +49,12 @@ def booking_stream(web: DataFrame, appointments: DataFrame, out: str, checkpoint
                    until_done: bool = True):
     """Booked rows appended to ``out`` as booking posts arrive.
 
-    A booking's id is the largest id of the starting table plus its
-    ``request_id``: unique, above every existing id, and the same after any
-    restart, with no counter to keep.
+    A booking's id is the largest id of the table before the first batch plus
+    its ``request_id``: unique, above every id of that table, and the same
+    after any restart.  That largest id is kept beside the checkpoint, since
+    the table may have taken up bookings by the time of a restart.
     """
-    top = appointments.select(F.coalesce(F.max("appointment_id"), F.lit(0))).first()[0]
+    top = kept_number(appointments.select(F.coalesce(F.max("appointment_id"), F.lit(0))), f"{checkpoint}-start")
     posts = web.where(F.col("route") == "book_appointment")
 
     def handle(batch: DataFrame, epoch: int) -> None:

@@ -96,6 +96,19 @@ def test_booking_stream_matches_bookings(spark, odd):
     assert_same_rows(without_ids, [(r[0], r[3], r[4], r[5], r[6], r[7], r[8]) for r in want])
 
 
+def test_booking_ids_stay_when_the_table_takes_up_bookings(spark, odd):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    first = spark_rows(jobs.booking_stream(spark, odd, work=work))
+    grown = tempfile.mkdtemp(prefix="grown-", dir="/tmp")
+    jobs.append_bookings(spark, odd, jobs.booking_stream(spark, odd, work=work), f"{grown}/appointments.parquet")
+    os.symlink(os.path.join(odd, "web_requests.parquet"), os.path.join(grown, "web_requests.parquet"))
+    again = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    os.makedirs(f"{again}/checkpoint-start")
+    for name in os.listdir(f"{work}/checkpoint-start"):
+        os.link(f"{work}/checkpoint-start/{name}", f"{again}/checkpoint-start/{name}")
+    assert_same_rows(spark_rows(jobs.booking_stream(spark, grown, work=again)), first)
+
+
 def _windows_by_rule(root: str, lateness=timedelta(hours=6)):
     triaged = {r[0]: r for r in duck_rows(root, reference_sql("triage"))}
     kept = duck_rows(root, "WITH " + reference_sql("triage_kept")

@@ -6,16 +6,15 @@ import tempfile
 
 import pytest
 
-from carespark.operators import disease
-from carespark.plans import jobs
+from carespark.operators import appointments, disease, records
+from carespark.plans import jobs, snapshots
 from carespark.sources import sinks
 from carespark.sources.tables import SchemaMismatch, load_table
 from tests.conftest import assert_same_rows, spark_rows
 
 
 def test_snapshots_and_record_store(spark, odd):
-    out = tempfile.mkdtemp(prefix="snap-", dir="/tmp")
-    jobs.write_snapshots(spark, odd, out)
+    out = jobs.write_snapshots(spark, odd, tempfile.mkdtemp(prefix="snap-", dir="/tmp"))
     state = jobs.clinic_state(spark, odd)
     for name, key, shown in (("patients", "user_id", "name"), ("doctors", "doctor_id", "name"),
                              ("appointments", "appointment_id", "status")):
@@ -31,6 +30,27 @@ def test_snapshots_and_record_store(spark, odd):
     assert {r.file_name: len(r.content) for r in files.collect()} == present
 
 
+def test_snapshots_appear_whole_and_keep_ids_apart(spark, odd, monkeypatch):
+    out = tempfile.mkdtemp(prefix="snap-", dir="/tmp")
+    first = jobs.write_snapshots(spark, odd, out)
+    assert snapshots.latest(spark, out)[1] == first
+    monkeypatch.setattr(records, "write_record_store", lambda *_: 1 / 0)  # a run that stops between two tables
+    with pytest.raises(ZeroDivisionError):
+        jobs.write_snapshots(spark, odd, out)
+    monkeypatch.undo()
+    number, folder, highest = snapshots.latest(spark, out)
+    assert (number, folder) == (1, first)
+    # The newest appointments are deleted; bookings replayed on the rest get ids of their own.
+    table = load_table(spark, first, "appointments")
+    assert highest["appointments"] == table.agg({"appointment_id": "max"}).first()[0]
+    posts = jobs.web_posts(spark, odd, "book_appointment")
+    before = table.where(f"appointment_id <= {highest['appointments'] - 5}")
+    again, _ = appointments.book_appointments(posts, before, highest["appointments"])
+    assert again.agg({"appointment_id": "min"}).first()[0] == highest["appointments"] + 1
+    fresh, _ = appointments.book_appointments(posts, before)
+    assert fresh.agg({"appointment_id": "min"}).first()[0] == highest["appointments"] - 4
+
+
 def test_loads_and_deletions_write_their_tables(spark, odd):
     out = tempfile.mkdtemp(prefix="load-", dir="/tmp")
     ids = jobs.bulk_load(spark, odd, out=f"{out}/all")
