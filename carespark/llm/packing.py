@@ -18,13 +18,34 @@ from carespark.session import fresh_work_dir
 
 SEQUENCE = 4096
 #: Distinct words a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Characters tokenized at a time.
 PORTION = 2_000_000
 #: How byte-level tokenizers spell a space.
 SPACE = "\u0120"
 #: Marks that may follow a word and are tokens apart from it.
 MARKS = b".,:;!?%$#&*|"
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+IS_MARK = np.isin(np.arange(256), list(MARKS))
+ASCII_WORD = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+
+
+def without_marks(words: wordhash.Words) -> wordhash.Words:
+    """``words`` in lower case, as far as they are ASCII, with the marks that end one as a word of their own.
+
+    Only marks after an ASCII letter or digit or a letter of U+00C0 to U+00FF
+    are split off: those stay letters and digits when lower-cased.
+    """
+    data, starts, ends = words.data, words.starts, words.ends
+    if not len(starts):
+        return words
+    plain = np.maximum.accumulate(np.where(IS_MARK[data], 0, np.arange(1, len(data) + 1, dtype=np.int32)))
+    cut = plain[ends - 1].astype(np.int64)  # after the last byte that is no mark
+    last, before = data[cut - 1], data[cut - 2]
+    latin = (before == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)  # not the signs of times and division
+    cut = cut[(cut > starts) & (cut < ends) & (ASCII_WORD[last] | latin)]
+    starts, ends = np.sort(np.append(starts, cut)), np.sort(np.append(ends, cut))
+    return words._replace(data=LOWER[data], starts=starts, ends=ends, first=np.searchsorted(starts, words.texts))
 
 
 class WordTokenizer:
@@ -53,7 +74,10 @@ class WordTokenizer:
             if body.isalpha():
                 parts[word] = (body.lower(), word[len(body):])
             else:
-                parts[word] = (body, word[len(body):]) if body.decode("utf-8", "replace").isalpha() else (word, b"")
+                # A letter that lower-cases to one with a mark of its own joins the marks after it.
+                letters = body.decode("utf-8", "replace")
+                alone = letters.isalpha() and letters[-1].lower().isalpha()
+                parts[word] = (body, word[len(body):]) if alone else (word, b"")
         fresh = {part for found in parts.values() for part in found} - self.known.keys()
         spelled = [(x, x.decode()) for x in fresh if x.isalpha()]
         letters = [x for x in fresh if not x.isascii() and x.decode("utf-8", "replace").isalpha()]
@@ -76,8 +100,10 @@ class WordTokenizer:
         Null texts have none.  Words are grouped by hash first, so that only
         distinct ones are looked up.
         """
-        words = wordhash.split(pa.array(texts, pa.string()))
-        _, which, codes = np.unique(wordhash.word_hashes(words), return_index=True, return_inverse=True)
+        words = without_marks(wordhash.split(pa.array(texts, pa.string())))
+        codes, hashes = pd.factorize(wordhash.word_hashes(words))
+        which = np.empty(len(hashes), np.int64)
+        which[codes[::-1]] = np.arange(len(codes))[::-1]
         data = words.data.tobytes()
         distinct = [data[i:j] for i, j in zip(words.starts[which].tolist(), words.ends[which].tolist())]
         if len(self.known) > REMEMBERED:

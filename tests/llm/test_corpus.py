@@ -158,3 +158,14 @@ def test_pipeline_keeps_documents_when_none_names_its_language(spark, docs):
     for _, stage in corpus_pipeline.STAGES[1:]:
         left = stage(spark, left, "")
     assert left.count() > 0
+
+
+@pytest.mark.parametrize("alphabet", ["aB.,!İIıßÉ×÷é ", "a'sT .,)(-1²½̇≮;", "日本ñÑ. ,|&x\n"])
+def test_word_ids_equal_the_tokenizers(alphabet):
+    pick = random.Random(4)
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    texts = ["ALİ, VELİ.", "EFENDİ!", "", None] + ["".join(pick.choices(alphabet, k=pick.randint(1, 12))) for _ in range(8000)]
+    ids, ends = packing.WordTokenizer(path).encode(texts)
+    want = Tokenizer.from_file(path).encode_batch([x or "" for x in texts], add_special_tokens=False)
+    wrong = [x for x, w, i, j in zip(texts, want, ends, ends[1:]) if w.ids != ids[i:j].tolist()]
+    assert not wrong, (len(wrong), wrong[:5])
