@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from carespark.llm import wordhash
 
 WIDTH = 35
+#: Bytes of text in a group of documents, on average; a task holds one group and its hashes in memory.
+GROUP = 4 << 20
 ASKED = "range bigint, grp bigint, asked binary, places binary, also binary"
 ANSWERED = "grp bigint, places binary"
 
@@ -69,11 +71,12 @@ def _ask(group: int, hashes: np.ndarray, places: np.ndarray, asking: np.ndarray,
     edges = np.arange(1 << bits, dtype=np.uint64) << cut
     cuts = [np.append(np.searchsorted(x, edges), len(x)) for x in (asked, also)]
     kind = np.uint32 if short else np.uint64
-    return pa.table({
+    packets = pa.table({
         "range": pa.array(np.arange(1 << bits)), "grp": pa.array(np.full(1 << bits, group)),
         "asked": _cells(asked.astype(kind), cuts[0]),
         "places": _cells(places[asking][first].astype(np.uint32), cuts[0]),
         "also": _cells(also.astype(kind), cuts[1])})
+    return packets.filter(pa.array((np.diff(cuts[0]) > 0) | (np.diff(cuts[1]) > 0)))
 
 
 def _answer(table: pa.Table, short: bool) -> pa.Table:
@@ -131,13 +134,13 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = WIDTH,
     words; repeated rows are copies of each other.  Columns named like the
     two added ones are replaced.
 
-    ``groups`` is the number of document groups, by default twice the
-    session's shuffle partitions, which should grow with the corpus.  There
-    are an eighth as many hash ranges, rounded up to a power of two: each
-    pair of a group and a range exchanges one packet, so fewer ranges make
-    fewer and fuller packets.
+    ``groups`` is the number of document groups, by default one for every
+    ``GROUP`` bytes of text, so that a task needs the same memory whatever the
+    size of the corpus.  There are an eighth as many hash ranges, rounded up
+    to a power of two.  A group and a range exchange one packet, or none if
+    the group has no hash there, so there are never more packets than words.
     """
-    parts = groups or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = groups or 1 + (docs.agg(F.sum(F.octet_length(f"`{text_col}`"))).first()[0] or 0) // GROUP
     bits = _bits(-(-parts // 8))
     others = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     plain = docs.select(F.col(f"`{text_col}`").alias("text"),
