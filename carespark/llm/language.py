@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.llm import recurrent
+from carespark.llm.memory import release_memory
 
 UNKNOWN = "und"
 #: Labelled documents per language, and characters of each, that the network learns from.
@@ -125,6 +126,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
             chances = np.concatenate(chances)
             out.loc[known, "label"] = np.array(model.labels, object)[chances.argmax(axis=1)]
             out.loc[known, "score"] = np.clip(chances.max(axis=1), 0, 1)
+        release_memory()
         return out
     nothing = F.struct(F.lit(UNKNOWN).alias("label"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.llm import wordhash
+from carespark.llm.memory import release_memory
 from carespark.session import fresh_work_dir
 
 SEQUENCE = 4096
@@ -173,6 +174,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = SEQUENC
                     "id": rows["id"], "part": part, "place": place + ends - sizes, "n": sizes,
                     "ids": [data[(e - n) * width:e * width] for e, n in zip(ends.tolist(), sizes.tolist())]})
                 place += len(ids)
+        # A process that goes on to other stages keeps no words for them.
+        _tokenizer(tokenizer).known.clear()
+        release_memory()
 
     from tokenizers import Tokenizer
     narrow = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm import wordhash
+from carespark.llm.memory import release_memory
 
 WIDTH = 35
 #: Bytes of text in a group of documents, on average; a task holds one group and its hashes in memory.
@@ -98,6 +99,7 @@ class _Group:
     """The words of one group of documents, always in the same order."""
 
     def __init__(self, table: pa.Table, width: int) -> None:
+        release_memory()  # of the group before
         self.table = table.take(pa.array(np.argsort(table["key"].to_numpy(), kind="stable")))
         self.width, self.block = width, (width + 1) // 2
         self.words = wordhash.split(self.table["text"].combine_chunks())

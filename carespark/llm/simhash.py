@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.llm.links import components
+from carespark.llm.memory import release_memory
 from carespark.plans.ordering import pin
 
 BITS = 64
@@ -46,7 +47,9 @@ def fingerprint(text: Column, width: int = 3) -> Column:
     """The SimHash of a text column as a bigint."""
     @F.pandas_udf("bigint")
     def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, width) for t in texts], dtype="int64")
+        found = pd.Series([simhash(t, width) for t in texts], dtype="int64")
+        release_memory()
+        return found
     return prints(text)
 
 
