@@ -171,9 +171,15 @@ def triage_core(requests: DataFrame, profile: DataFrame, keep: int = KEEP,
     Rows are already partitioned by request when the facts of the few kept
     symptoms are looked up, and stay so, which makes regrouping them local.
     """
+    return with_facts(match_symptoms(requests, profile, keep, carry), profile, carry, extra)
+
+
+def with_facts(matched: DataFrame, profile: DataFrame, carry: tuple[str, ...] = (), extra: tuple[str, ...] = ()
+               ) -> DataFrame:
+    """The second half of ``triage_core``: rows as ``match_symptoms`` gives them, with the catalog's facts."""
     facts = ["symptom_id", "priority", "symptom_name", "title", "remedy_ids", "specialties", *extra]
     own = ["user_id", "ts", "outcome", *carry]
-    rows = (match_symptoms(requests, profile, keep, carry)
+    rows = (matched
             .select("request_id", *own, F.posexplode_outer("kept").alias("pos", "symptom"))
             .withColumn("_id", F.col("symptom.symptom_id")).drop("symptom"))
     known = rows.join(broadcast_catalog(profile.select(*facts)), F.col("_id") == F.col("symptom_id"), "left")
@@ -205,6 +211,28 @@ def triage(requests: DataFrame, catalog: Catalog) -> DataFrame:
     return triage_core(requests, symptom_profile(catalog)).select(*TRIAGE_COLUMNS)
 
 
+def named_symptoms(messages: DataFrame, symptoms: DataFrame, keep: int = KEEP) -> DataFrame:
+    """Rows as ``match_symptoms`` gives them, for free texts that name symptoms in running words.
+
+    ``messages`` has request_id, user_id, ts and ``message``.  A symptom is
+    named where its whole name stands in the text with no letter or digit
+    right before or after it, in any case.  Texts that name none are left out.
+    The catalog is fixed in size, so every text is searched for all its names.
+    """
+    name = F.lower(strip("symptom_name"))
+    quoted = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])\Q"), F.replace(name, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                      F.lit(r"\E(?![\p{L}\p{Nd}])"))
+    names = symptoms.where(name != "").select(F.array_sort(F.collect_list(F.struct(
+        "symptom_id", "priority", name.alias("name"), quoted.alias("pattern"))))).scalar()
+    found = F.filter(F.col("names"), lambda n: F.contains(F.col("text"), n["name"]) & F.rlike(F.col("text"), n["pattern"]))
+    return (messages.where(F.col("message").isNotNull())
+            .select("request_id", "user_id", "ts", F.lower("message").alias("text"), names.alias("names"))
+            .select("request_id", "user_id", "ts", F.transform(
+                found, lambda n: F.struct(n["symptom_id"].alias("symptom_id"), n["priority"].alias("priority"))).alias("matched"))
+            .where(F.size("matched") > 0)
+            .withColumn("outcome", F.lit("ok")).withColumn("kept", top_symptoms(F.col("matched"), keep)))
+
+
 def symptom_summaries(requests: DataFrame, symptoms: DataFrame) -> DataFrame:
     """``triage_core`` as far as the symptoms alone tell: outcome and summary, no remedies or doctors."""
     profile = symptoms.select(

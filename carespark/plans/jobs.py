@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.operators import (
-    accounts, arrivals, chat, clinic, demand, disease, nearby, quality, records, timeline, weblog,
+    accounts, arrivals, chat, clinic, demand, disease, merging, nearby, quality, records, timeline, weblog,
 )
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
 from carespark.operators import triage as tri
 from carespark.plans import incremental, snapshots
-from carespark.schemas import HEALTH_HISTORY, LOG_KEYS
+from carespark.schemas import HEALTH_HISTORY, LOG_KEYS, USER_RECORDS
 from carespark.session import fresh_work_dir
 from carespark.streaming import recordstore, streams
 from carespark.streaming.common import log_stream, read_sink
@@ -421,6 +421,14 @@ def chat_replies(spark: SparkSession, root: str) -> DataFrame:
     return chat.chat_replies(_chats(spark, root)).drop("ts")
 
 
+def triage_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Triage of the chat messages that name symptoms of the catalog."""
+    messages = _chats(spark, root).select("request_id", "user_id", "ts", F.col("form.message").alias("message"))
+    cat = catalog(spark, root)
+    return tri.with_facts(tri.named_symptoms(messages, cat.symptoms), tri.symptom_profile(cat)).select(
+        *[c for c in tri.TRIAGE_COLUMNS if c != "outcome"])
+
+
 def chat_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     return chat.chat_outcomes_daily(chat.chat_replies(_chats(spark, root)))
 
@@ -499,6 +507,32 @@ def bulk_load(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     return ids
 
 
+def clean_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The id that every row of the catalog goes by once it is cleaned; the cleaned tables are written to ``out``.
+
+    Without ``out`` they go to a new folder of the shared one.
+    """
+    table = _tables(spark, root, ("symptoms", "remedies", "specialties", *merging.LINKS))
+    cleaned, report = merging.clean_catalog(table["symptoms"], table["remedies"], table["specialties"],
+                                            {name: table[name] for name in merging.LINKS})
+    quality.write_tables(cleaned, out or fresh_work_dir(spark, "clean_catalog"))
+    return report
+
+
+def merge_patient_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The patient accounts merged into another, with what moved; the new tables are written to ``out``.
+
+    Without ``out`` they go to a new folder of the shared one.
+    """
+    records_ = record_store_state(spark, root).select(*USER_RECORDS.fieldNames())
+    tables, report = merging.merge_accounts(load_table(spark, root, "patients"), {
+        "appointments": load_table(spark, root, "appointments"),
+        "history_lines": load_table(spark, root, "health_history"), "records": records_})
+    tables["health_history"], tables["user_records"] = tables.pop("history_lines"), tables.pop("records")
+    quality.write_tables(tables, out or fresh_work_dir(spark, "merged_accounts"))
+    return report
+
+
 def doctor_profiles(spark: SparkSession, root: str) -> DataFrame:
     return clinic.doctor_profiles(load_table(spark, root, "web_requests"), load_table(spark, root, "doctors"))
 
