@@ -22,6 +22,8 @@ SEQUENCE = 4096
 REMEMBERED = 500_000
 #: Characters tokenized at a time.
 PORTION = 2_000_000
+#: Documents cut into pieces at a time.
+TOGETHER = 500
 #: How byte-level tokenizers spell a space.
 SPACE = "\u0120"
 #: Marks that may follow a word and are tokens apart from it.
@@ -194,7 +196,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int = SEQUENC
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         edges = np.array([full, *cuts], "int64")
-        for batch in batches:
+        for batch in (whole[i:i + TOGETHER] for whole in batches for i in range(0, len(whole), TOGETHER)):
             rows = []
             for doc, first, n, ids in zip(batch["id"], batch["place"], batch["n"], batch["ids"]):
                 ids = np.frombuffer(ids, "<u2" if narrow else "<u4").astype("<u4")
