@@ -6,6 +6,7 @@ All texts, labels and pages are made up for the tests.
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -105,7 +106,8 @@ def test_long_articles_keep_title_and_lead(page):
     body = "<p>Boil the water and wait.</p>" * 400
     html = f"<html><body>{page.format(body)}<div><p>Made with care.</p></div></body></html>"
     want = "\n".join(["Tea", "A lead.", *["Boil the water and wait."] * 400])
-    narrow = pages.page_blocks(html)[2].path
+    page = pages.read_page(html)
+    narrow = page.path(page.blocks[2].place)
     assert pages.main_text(html) == pages.main_text(html, narrow) == want
 
 
@@ -115,6 +117,29 @@ def test_second_part_of_an_article_stays():
     assert pages.main_text(html.format(one, two), "/body/article/div.part") == f"{one.strip()}\n{two.strip()}"
 
 
+LONG, SHORT = "Boil the water and wait. " * 40, "Then add the salt."
+
+
+@pytest.mark.parametrize("body, want", [
+    (f"<div class='one'>{LONG}</div><div class='two'>{SHORT}</div>", [LONG, SHORT]),
+    (f"<h1>Tea</h1><p>A lead.</p><div class='story'><p>{LONG}</p></div>", ["Tea", "A lead.", LONG]),
+    (f"<article><h2 class='form-title'>Forms of tea</h2><p>{LONG}</p></article>", ["Forms of tea", LONG]),
+    (f"<article><p>{LONG}</p><section class='content-search'><p>{SHORT}</p></section></article>", [LONG, SHORT]),
+    (f"<article><p>{LONG}</p><section class='content-search'>Find more <input></section></article>", [LONG]),
+    (f"<article><p>{LONG}</p><div class='share-row'><a>Send it</a> <a>Print it</a></div></article>", [LONG]),
+    (f"<div><a>Home</a> <a>News</a></div><div>{LONG}</div><div>{SHORT}</div><div>&copy; us</div>", [LONG, SHORT]),
+])
+def test_no_part_of_an_article_is_lost(body, want):
+    assert pages.main_text(f"<html><body>{body}</body></html>") == "\n".join(x.strip() for x in want)
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<div>a", "<div></section>", "<section><div></section>", "<main><div>b"])
+def test_deep_markup_takes_linear_time(markup):
+    start = time.process_time()
+    assert len(pages.main_text("<p>Tea</p>" + markup * 100_000, "/div/div")) < 1_000_000
+    assert time.process_time() - start < 5
+
+
 def test_pages_of_a_host_follow_the_common_path(spark):
     article = '<div class="story"><p>{}</p></div><div class="teasers"><p>{}</p></div>'
     rows = [(i, f"https://News.example.org:80/{i}", article.format("A long story about a town. " * 9, "More soon"))
