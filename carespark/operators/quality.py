@@ -54,6 +54,12 @@ REFERENCES = (
     ("appointments", "doctor_id", "doctors", "doctor_id"),
 )
 
+# References of tables that patients own, checked where asked for.
+PATIENT_REFERENCES = (
+    ("health_history", "user_id", "patients", "user_id"),
+    ("user_records", "user_id", "patients", "user_id"),
+)
+
 # Tables profiled when no names are given.
 PROFILED = ("symptoms", "remedies", "symptom_remedies", "specialties", "symptom_specialties",
             "symptom_vocabulary", "doctors", "patients", "appointments", "symptom_requests",
@@ -101,10 +107,15 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def find_orphans(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL reference names no parent row."""
+def find_orphans(tables: dict[str, DataFrame],
+                 references: tuple[tuple[str, str, str, str], ...] = REFERENCES) -> DataFrame:
+    """Child rows whose non-NULL reference names no parent row.
+
+    Pass ``REFERENCES + PATIENT_REFERENCES`` to check histories and records
+    too.  A row is named by its first column, which for a history is the patient.
+    """
     parts = []
-    for child, col, parent, key in REFERENCES:
+    for child, col, parent, key in references:
         c = tables[child]
         keys = tables[parent].select(F.col(key).alias(col)).distinct()
         parts.append(c.where(F.col(col).isNotNull()).join(keys, col, "left_anti")

@@ -52,3 +52,12 @@ def test_bulk_load_renumbers_and_follows_references(spark, odd):
     assert same.where("old_id != new_id").count() == 0
     for name in tables:
         assert again[name].exceptAll(new[name]).count() == 0
+
+
+def test_orphans_in_histories_and_records(spark):
+    tables = {"patients": spark.createDataFrame([(1,), (2,)], "user_id bigint"),
+              "health_history": spark.createDataFrame([(1, "cough"), (7, "cough"), (None, "fever")],
+                                                      "user_id bigint, symptom_name string"),
+              "user_records": spark.createDataFrame([(10, 2), (11, 8), (12, None)], "record_id bigint, user_id bigint")}
+    got = {tuple(r) for r in quality.find_orphans(tables, quality.PATIENT_REFERENCES).collect()}
+    assert got == {("health_history", "user_id", 7, 7), ("user_records", "user_id", 11, 8)}
