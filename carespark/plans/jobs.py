@@ -8,11 +8,15 @@ writer in the operator modules.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.operators import (
-    accounts, arrivals, chat, clinic, demand, disease, merging, nearby, quality, records, timeline, weblog,
+    accounts, arrivals, chat, clinic, demand, disease, merging, nearby, quality, records, recurrence,
+    timeline, weblog,
 )
 from carespark.operators import appointments as appts
 from carespark.operators import catalog as cat_ops
@@ -572,6 +576,28 @@ def doctor_location_search(spark: SparkSession, root: str) -> DataFrame:
                                          load_table(spark, root, "doctors"))
 
 
+def nearest_specialists(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest doctor of each specialty that a searching patient's last symptom check calls for."""
+    existing = load_table(spark, root, "specialties").select("specialty_id")
+    links = load_table(spark, root, "symptom_specialties").select("symptom_id", "specialty_id").distinct()
+    return nearby.nearest_specialists(
+        load_table(spark, root, "location_searches"), matched_requests(spark, root).where("outcome = 'ok'"),
+        links.join(existing, "specialty_id", "left_semi"), load_table(spark, root, "doctors"))
+
+
+def predict_recurring_symptoms(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 5, 1),
+                               model_path: str | None = None) -> DataFrame:
+    """How likely patients report their current symptoms again within four weeks of ``day``.
+
+    Uses the model saved at ``model_path``.  Without one, a model is learned
+    from the lines before ``day`` and saved in a new folder below the shared one.
+    """
+    if not model_path:
+        model_path = fresh_work_dir(spark, "recurrence_model")
+        save_recurrence_model(spark, root, day, model_path)
+    return recurrence.predict(LogisticRegressionModel.load(model_path), load_table(spark, root, "health_history"), day)
+
+
 def _stream_dir(spark: SparkSession, name: str, work: str | None) -> str:
     return work or fresh_work_dir(spark, name)
 
@@ -713,3 +739,8 @@ def write_chat_bodies(spark: SparkSession, root: str, out: str) -> None:
 def save_disease_model(spark: SparkSession, root: str, out: str) -> None:
     """Fits on every labelled case and saves the model for later scoring."""
     disease.save_model(disease.fit_disease_model(_features(spark, root)), out)
+
+
+def save_recurrence_model(spark: SparkSession, root: str, day: dt.date, out: str) -> None:
+    """Learns from the health history before ``day`` which symptoms recur, and saves the model for later days."""
+    recurrence.fit(load_table(spark, root, "health_history"), day).save(out)

@@ -60,6 +60,50 @@ def test_searches_near_poles_and_the_date_line(spark):
             assert math.isnan(gap) and not found[s[0], i] or abs(gap) < 1e-6 or found[s[0], i] == (gap < 0)
 
 
+def test_nearest_specialists(spark, root):
+    doctors = [d for d in _table(root, "doctors") if _ok(d["location_lat"], d["location_lon"])]
+    existing = {s["specialty_id"] for s in _table(root, "specialties")}
+    calls_for = defaultdict(set)
+    for link in _table(root, "symptom_specialties"):
+        calls_for[link["symptom_id"]] |= {link["specialty_id"]} & existing
+    checks = defaultdict(list)
+    for r in jobs.matched_requests(spark, root).where("outcome = 'ok'").collect():
+        checks[r.user_id].append((r.ts, r.request_id, [k.symptom_id for k in r.kept]))
+    want = {}
+    for s in _table(root, "location_searches"):
+        if s["user_id"] is None or s["ts"] is None or not _ok(s["latitude"], s["longitude"]):
+            continue
+        last = max((c for c in checks[s["user_id"]] if c[0] <= s["ts"]), default=(None, None, []))
+        for specialty in set().union(*[calls_for[i] for i in last[2]]):
+            near = [(_distance(s["latitude"], s["longitude"], d["location_lat"], d["location_lon"]), d["doctor_id"])
+                    for d in doctors if d["specialty_id"] == specialty]
+            if near:
+                want[s["search_id"], specialty] = (last[1], *min(near))
+    got = jobs.nearest_specialists(spark, root).collect()
+    assert len(got) == len(want) > 0
+    for r in got:
+        request, distance, doctor = want[r.search_id, r.specialty_id]
+        assert (r.request_id, r.doctor_id) == (request, doctor) and r.distance_km == pytest.approx(distance, abs=1e-6)
+
+
+def test_nearest_doctors_anywhere_on_the_globe(spark):
+    from carespark.operators.nearby import nearest_doctors
+    from carespark.schemas import DOCTORS
+    places = [(lat, lon) for lat in (-90.0, -89.5, -60.0, 0.0, 33.3, 33.3001, 89.9, 90.0) for lon in (-180.0, -179.9, -1.0, 0.0, 90.0, 179.95, 180.0)]
+    doctors = [(i, "n", 1 + i % 3, None, None, *p) + (None,) * 5 for i, p in enumerate(places * 2)]
+    doctors.append((999, "n", 4, None, None, None, 10.0) + (None,) * 5)
+    asked = [(i, 7, k, *p) for i, p in enumerate(places + [(12.3, 45.6), (-33.0, 151.0)]) for k in (1, 2, 3, 4)]
+    got = nearest_doctors(spark.createDataFrame(asked, "search_id long, request_id long, specialty_id long, latitude double, longitude double"),
+                          spark.createDataFrame(doctors, DOCTORS)).collect()
+    found = {(r.search_id, r.specialty_id): r for r in got}
+    assert len(got) == len(found) == len(asked) * 3 // 4
+    for i, _, k, lat, lon in asked:
+        if k < 4:
+            far = {d[0]: _distance(lat, lon, d[5], d[6]) for d in doctors if d[2] == k}
+            r = found[i, k]
+            assert far[r.doctor_id] < min(far.values()) + 1e-6 and r.distance_km == pytest.approx(far[r.doctor_id], abs=1e-4)
+
+
 def test_chronic_symptom_trends(spark, root):
     counts = Counter()
     for r in _table(root, "health_history"):
