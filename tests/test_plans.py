@@ -61,6 +61,15 @@ def test_triage_has_one_shuffle_of_requests(spark, small):
     assert plan.count("hashpartitioning(request_id") == 1
 
 
+@pytest.mark.parametrize("name", [
+    "match_doctors_limited",
+])
+def test_requests_are_not_split_and_gathered_again(spark, small, name):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert "ObjectHashAggregate(keys=[request_id" not in plan and "explode_outer" not in plan
+    assert "Window [row_number() windowspecdefinition(request_id" not in plan
+
+
 @pytest.mark.parametrize("name, tables", [
     ("symptom_demand_daily", {"symptom_requests", "symptoms"}), ("symptom_cooccurrence", {"symptom_requests", "symptoms"}),
     ("symptom_trend_weekly", {"symptom_requests", "symptoms"}), ("recurring_symptoms", {"symptom_requests", "symptoms"})])
