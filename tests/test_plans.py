@@ -67,6 +67,7 @@ def test_triage_has_one_shuffle_of_requests(spark, small):
     "unserved_symptoms",
     "remedy_exposure",
     "triage_booking_conversion",
+    "triage",
 ])
 def test_requests_are_not_split_and_gathered_again(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
