@@ -69,6 +69,7 @@ def test_triage_has_one_shuffle_of_requests(spark, small):
     "triage_booking_conversion",
     "triage",
     "latest_analysis",
+    "log_triage_history",
 ])
 def test_requests_are_not_split_and_gathered_again(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
