@@ -77,6 +77,15 @@ def test_requests_are_not_split_and_gathered_again(spark, small, name):
     assert "Window [row_number() windowspecdefinition(request_id" not in plan
 
 
+def test_increments_do_not_split_requests(spark, small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs.incremental, "run_increment",
+                        lambda _, source, state, compute: plans.append(_plan(compute(source))))
+    monkeypatch.setattr(jobs.incremental, "results", lambda *_: None)
+    jobs.triage_incremental(spark, small, "unused")
+    assert plans and "ObjectHashAggregate(keys=[request_id" not in plans[0]
+
+
 @pytest.mark.parametrize("name, tables", [
     ("symptom_demand_daily", {"symptom_requests", "symptoms"}), ("symptom_cooccurrence", {"symptom_requests", "symptoms"}),
     ("symptom_trend_weekly", {"symptom_requests", "symptoms"}), ("recurring_symptoms", {"symptom_requests", "symptoms"})])
