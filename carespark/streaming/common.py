@@ -61,8 +61,8 @@ def kept_number(value: DataFrame, path: str) -> int:
     return found.number
 
 
-def first_seen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
-    """Batch rows whose key no earlier batch committed, one row per key.
+def unseen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
+    """Batch rows whose key no earlier batch committed, copies within the batch included.
 
     Only committed keys inside the batch's own key range are read; keys grow
     with arrival, so Parquet min/max statistics let the scan skip the files
@@ -72,7 +72,12 @@ def first_seen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
     if low is None:
         return batch.limit(0)
     near = committed.select(key).where(F.col(key).between(low, high))
-    return batch.dropDuplicates([key]).join(near, key, "left_anti")
+    return batch.join(near, key, "left_anti")
+
+
+def first_seen(batch: DataFrame, committed: DataFrame, key: str) -> DataFrame:
+    """``unseen`` rows, one per key."""
+    return unseen(batch, committed, key).dropDuplicates([key])
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

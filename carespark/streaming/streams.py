@@ -14,7 +14,7 @@ from carespark.operators import chat as chat_ops
 from carespark.operators import triage as tri
 from carespark.operators.arrivals import max_before
 from carespark.plans.ordering import pin
-from carespark.streaming.common import first_seen, kept_number, read_sink, run, write_epoch
+from carespark.streaming.common import first_seen, kept_number, read_sink, run, unseen, write_epoch
 
 TRIAGE_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -31,7 +31,7 @@ def triage_stream(requests: DataFrame, catalog: tri.Catalog, out: str, checkpoin
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        new = first_seen(batch, read_sink(spark, out, KEY_ONLY, epoch), "request_id")
+        new = unseen(batch, read_sink(spark, out, KEY_ONLY, epoch), "request_id")  # triage collapses copies
         write_epoch(tri.triage_core(new, profile).select(*tri.TRIAGE_COLUMNS), out, epoch)
 
     return run(requests, handle, checkpoint, until_done)

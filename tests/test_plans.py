@@ -86,6 +86,13 @@ def test_increments_do_not_split_requests(spark, small, monkeypatch):
     assert plans and "ObjectHashAggregate(keys=[request_id" not in plans[0]
 
 
+def test_triage_stream_shuffles_no_texts(spark, small, monkeypatch, tmp_path):
+    plans = []
+    monkeypatch.setattr(jobs.streams, "write_epoch", lambda df, *_: plans.append(_plan(df)))
+    jobs.triage_stream(spark, small, str(tmp_path))
+    assert plans and "first(symptoms_input" not in plans[0]
+
+
 @pytest.mark.parametrize("name, tables", [
     ("symptom_demand_daily", {"symptom_requests", "symptoms"}), ("symptom_cooccurrence", {"symptom_requests", "symptoms"}),
     ("symptom_trend_weekly", {"symptom_requests", "symptoms"}), ("recurring_symptoms", {"symptom_requests", "symptoms"})])
