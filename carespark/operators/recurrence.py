@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.functions.text import tokens
@@ -25,11 +25,13 @@ def current_symptoms(history: DataFrame, days: list[dt.date]) -> DataFrame:
 
     Features use only lines before the day, ``reported`` only lines from it on.
     Lines without a date or symptom are left out; equal lines all count.
+    Once lines are counted, a patient's counts move to one place, so that the
+    many rows made of them for ``days`` are never shuffled.
     """
     age = F.datediff("day", "date_recorded")
     lines = (history.where(F.col("date_recorded").isNotNull())
              .select("user_id", "date_recorded", F.explode(F.array_distinct(tokens("symptom_name"))).alias("symptom"))
-             .groupBy("user_id", "symptom", "date_recorded").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("user_id", "symptom", "date_recorded").agg(F.count(F.lit(1)).alias("n")).repartition("user_id")
              .select("*", F.explode(F.array(*map(F.lit, days))).alias("day")).withColumn("age", age)
              .where(F.col("age").between(1 - PERIOD, AGES[-1])))
     counts = [f"lines_{a}" for a in AGES]
@@ -37,12 +39,12 @@ def current_symptoms(history: DataFrame, days: list[dt.date]) -> DataFrame:
         F.max(F.col("age") < 1).alias("reported"), F.min(F.when(F.col("age") > 0, F.col("age"))).alias("latest"),
         F.count(F.when(F.col("age") > 0, 1)).alias("dates"),
         *[F.sum(F.when(F.col("age").between(1, a), F.col("n")).otherwise(0)).alias(c) for a, c in zip(AGES, counts)])
-    patients = symptoms.groupBy("day", "user_id").agg(
-        F.sum(f"lines_{PERIOD}").alias("all_recent"), F.sum(counts[-1]).alias("all_lines"))
+    patient = Window.partitionBy("day", "user_id")
+    totals = {"all_recent": F.sum(f"lines_{PERIOD}").over(patient), "all_lines": F.sum(counts[-1]).over(patient)}
     measures = (*counts, "dates", "latest", "all_recent", "all_lines")
     logs = [F.log1p(F.coalesce(c, F.lit(0)).cast("double")) for c in measures]
     again = (F.col("dates") > 1).cast("double")
-    return (symptoms.where(F.col("latest") <= PERIOD).join(patients, ["day", "user_id"], "left")
+    return (symptoms.withColumns(totals).where(F.col("latest") <= PERIOD)
             .select("day", "user_id", "symptom", "reported", F.array(*logs, again).alias("features")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from carespark.plans import jobs
@@ -93,6 +95,12 @@ def test_triage_stream_shuffles_no_texts(spark, small, monkeypatch, tmp_path):
     assert plans and "first(symptoms_input" not in plans[0]
 
 
+def test_symptoms_per_period_are_not_shuffled(spark, small):
+    history = jobs.load_table(spark, small, "health_history")
+    plan = _plan(jobs.recurrence.current_symptoms(history, [dt.date(2026, 4, 3), dt.date(2026, 5, 1)]))
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(day" not in plan
+
+
 @pytest.mark.parametrize("name, tables", [
     ("symptom_demand_daily", {"symptom_requests", "symptoms"}), ("symptom_cooccurrence", {"symptom_requests", "symptoms"}),
     ("symptom_trend_weekly", {"symptom_requests", "symptoms"}), ("recurring_symptoms", {"symptom_requests", "symptoms"})])
