@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -95,6 +96,12 @@ def test_triage_stream_shuffles_no_texts(spark, small, monkeypatch, tmp_path):
     assert plans and "first(symptoms_input" not in plans[0]
 
 
+def test_doctor_lists_are_written_as_built(spark, small):
+    """Nothing sorts, gathers or shuffles the long lists after they are built."""
+    above = re.split(r"Exchange|Sort |SortMergeJoin|Aggregate", _plan(jobs.triage_bundle(spark, small)))[0]
+    assert "biography" in above and "ShuffledHashJoin" in above
+
+
 def test_symptoms_per_period_are_not_shuffled(spark, small):
     history = jobs.load_table(spark, small, "health_history")
     plan = _plan(jobs.recurrence.current_symptoms(history, [dt.date(2026, 4, 3), dt.date(2026, 5, 1)]))
